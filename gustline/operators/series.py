@@ -118,11 +118,9 @@ def turbine_days(roster: DataFrame, start: date | None, end: date | None) -> Dat
 
 def hourly_grid(roster: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """Every expected slot: roster turbines times dates times hours 0-23."""
-    return turbine_days(roster, start, end).select(
-        "turbine_id",
-        "measurement_date",
-        _slot_time(F.col("measurement_date"), F.explode(F.sequence(F.lit(0), F.lit(23)))).alias("timestamp"),
-    )
+    days = turbine_days(roster, start, end)
+    hours = days.select("turbine_id", "measurement_date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return hours.select("turbine_id", "measurement_date", _slot_time(F.col("measurement_date"), F.col("hour")).alias("timestamp"))
 
 
 def grid_readings(
