@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 READINGS = "turbine_readings"
@@ -24,12 +27,28 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, for stream progress and staging.
+    """The shared folder named by ``spark.checkpoint.dir``, for checkpoints and stream progress.
 
-    A cluster names a folder every executor can reach; this library never falls
-    back to a machine-local temporary folder.
+    On a cluster this names a folder every executor can reach and is always read
+    from the session. Only a local session without the setting (a test or a laptop)
+    gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        root = tempfile.mkdtemp(prefix="gustline-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, uniquely named folder under the checkpoint root for one run's staged files."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` to the checkpoint folder and cut its lineage (survives lost executors)."""
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)
