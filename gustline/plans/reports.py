@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gustline.config import RunConfig
 from gustline.functions.columns import on_the_hour
-from gustline.operators import audit, fleet
+from gustline.operators import audit, fleet, models
 from gustline.operators.ingest import typed_parse, valid_readings
 from gustline.operators.iterative import global_rank, iterative_peer_baseline
 from gustline.operators.requests import validate_run_requests
@@ -182,3 +182,19 @@ def requested_run_anomalies_query(spark: SparkSession, folder: str) -> DataFrame
     for frame in runs[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def power_curve_model_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed hours against their model's learned power curve, with underperformance flags."""
+    return models.underperforming_hours(default_run(spark, folder).cleaned, load(spark, folder, REGISTRY))
+
+
+def turbine_day_clusters_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Turbine-days clustered by the shape of their 24-hour power profile."""
+    return models.turbine_day_clusters(default_run(spark, folder).cleaned)
+
+
+def next_day_power_forecast_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each farm's hourly power forecast for the day after its cleaned history ends."""
+    site_hours = models.site_hourly_power(default_run(spark, folder).cleaned, load(spark, folder, REGISTRY))
+    return models.next_day_forecast(site_hours)
