@@ -19,6 +19,7 @@ from gustline.config import RunConfig
 from gustline.operators.ingest import date_range_filter, split_rejected, typed_parse
 from gustline.operators.quality import dedup_most_complete, range_sanitize
 from gustline.operators.scoring import anomalies_only, daily_summary, score_against_fleet
+from gustline.tables import stage_parquet
 from gustline.operators.series import (
     entity_roster,
     grid_readings,
@@ -52,21 +53,37 @@ def clean_and_score(
     config: RunConfig | None = None,
     roster: DataFrame | None = None,
     exact_fleet_median: bool = False,
+    stage: bool = True,
 ) -> JobResult:
     """Run the job on raw lines (five strings plus ``source_file``).
 
     ``roster`` replaces the turbines taken from the data (for example the asset
     register); readings of turbines outside it then vanish and feed no statistic.
     The roster ignores the date range, statistics obey it.
+
+    With ``stage`` (the default) the deduplicated, range-checked readings are written
+    once as Parquet under ``spark.checkpoint.dir`` and every later branch (roster,
+    bounds, the three statistic tiers and the grid) reads them from there, so the
+    raw lines are parsed and deduplicated once per run.
     """
     config = config or RunConfig()
     typed = typed_parse(raw)
     valid, rejected = split_rejected(typed)
-    supplied = roster is not None
-    roster = roster.select("turbine_id").distinct() if supplied else entity_roster(valid)
     selected = date_range_filter(valid, config.start_date, config.end_date)
-    start, end = resolve_date_bounds(selected, config.start_date, config.end_date)
-    sanitized = range_sanitize(dedup_most_complete(selected), config.max_wind_speed_mps, config.rated_power_mw)
+    deduplicated = dedup_most_complete(selected)
+    sanitized = range_sanitize(deduplicated, config.max_wind_speed_mps, config.rated_power_mw)
+    if stage:
+        sanitized = stage_parquet(sanitized, "sanitized-readings")
+    supplied = roster is not None
+    if supplied:
+        roster = roster.select("turbine_id").distinct()
+    else:
+        # Deduplication keeps every turbine, so without a date range the roster can
+        # come from the staged readings instead of another pass over the raw lines.
+        unfiltered = config.start_date is None and config.end_date is None
+        roster = entity_roster(sanitized if unfiltered else valid)
+    # Deduplication keeps every date too, so the bounds come from the staged readings.
+    start, end = resolve_date_bounds(sanitized, config.start_date, config.end_date)
     matched = grid_readings(sanitized, roster if supplied else None, start, end)
     cleaned = impute_hourly(sanitized, roster, start, end, exact_fleet=exact_fleet_median, matched=matched)
     summary = daily_summary(cleaned)

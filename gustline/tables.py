@@ -52,3 +52,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the checkpoint folder and cut its lineage (survives lost executors)."""
     checkpoint_root(frame.sparkSession)
     return frame.checkpoint(eager=True)
+
+
+def stage_parquet(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` once as Parquet under the checkpoint root and read it back.
+
+    Used where several branches of a plan consume the same expensive intermediate:
+    each branch then scans columnar files (with pruning and pushdown) instead of
+    recomputing it, and lineage is cut so a lost executor does not repeat the work.
+    """
+    path = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
