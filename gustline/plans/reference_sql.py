@@ -252,3 +252,91 @@ TIERED_CIRCULAR_MEANS_SQL = with_run(
     "FROM roster r LEFT JOIN turbine_tier t USING (turbine_id) "
     "UNION ALL SELECT 'fleet', NULL, NULL, (degrees(atan2(f_sin, f_cos)) + 360) % 360 FROM fleet_tier"
 )
+
+# Analytics over the default run's results.
+HOURLY_FLEET_POWER_SQL = with_run(
+    "SELECT timestamp, CAST(count(*) AS BIGINT) AS turbines, CAST(count(*) FILTER (WHERE NOT is_gap_filled) AS BIGINT) AS reporting, "
+    "sum(power_output) AS total_power_mw FROM cleaned GROUP BY timestamp"
+)
+FLEET_DAILY_QUALITY_SQL = with_run(
+    "SELECT measurement_date, CAST(count(*) AS BIGINT) AS turbines, CAST(sum(records_expected) AS BIGINT) AS records_expected, "
+    "CAST(sum(records_observed) AS BIGINT) AS records_observed, "
+    "CAST(sum(power_measurements_imputed) AS BIGINT) AS power_measurements_imputed, "
+    "CAST(sum(power_outliers_cleaned) AS BIGINT) AS power_outliers_cleaned, "
+    "sum(records_observed) / sum(records_expected) AS data_completeness_ratio FROM summary GROUP BY ROLLUP (measurement_date)"
+)
+THRESHOLD_SENSITIVITY_SQL = with_run(
+    "SELECT t.threshold, CAST(count(*) FILTER (WHERE anomaly_z_score > t.threshold) AS BIGINT) AS high, "
+    "CAST(count(*) FILTER (WHERE anomaly_z_score < -t.threshold) AS BIGINT) AS low, "
+    "CAST(count(*) FILTER (WHERE anomaly_z_score > t.threshold) + count(*) FILTER (WHERE anomaly_z_score < -t.threshold) AS BIGINT) AS total "
+    "FROM labelled CROSS JOIN (VALUES (1.5), (2.0), (2.5), (3.0)) t(threshold) GROUP BY t.threshold"
+)
+SITE_DAILY_ENERGY_SQL = with_run(
+    "SELECT r.site_code, c.measurement_date, CAST(count(DISTINCT c.turbine_id) AS BIGINT) AS turbines, "
+    "sum(c.power_output) AS energy_mwh, CAST(count(*) FILTER (WHERE c.power_output_was_imputed) AS BIGINT) AS imputed_hours "
+    "FROM cleaned c JOIN turbine_registry r ON CAST(c.turbine_id AS BIGINT) = r.turbine_id GROUP BY r.site_code, c.measurement_date"
+)
+CAPACITY_FACTOR_DAILY_SQL = with_run(
+    "SELECT s.measurement_date, s.turbine_id, r.rated_power_mw, s.avg_power_output_mw / r.rated_power_mw AS capacity_factor "
+    "FROM summary s JOIN turbine_registry r ON CAST(s.turbine_id AS BIGINT) = r.turbine_id WHERE r.rated_power_mw IS NOT NULL"
+)
+POWER_CURVE_BINS_SQL = with_run(
+    "SELECT upper(regexp_replace(r.model, '[ -]', '', 'g')) AS model_key, floor(c.wind_speed / 0.5) * 0.5 AS bin_start, "
+    "CAST(count(*) AS BIGINT) AS hours, avg(c.power_output) AS mean_power_mw "
+    "FROM cleaned c JOIN turbine_registry r ON CAST(c.turbine_id AS BIGINT) = r.turbine_id "
+    "WHERE NOT c.is_gap_filled AND NOT c.wind_speed_was_imputed AND NOT c.wind_speed_was_outlier "
+    "AND NOT c.power_output_was_imputed AND NOT c.power_output_was_outlier "
+    "AND c.wind_speed IS NOT NULL AND c.power_output IS NOT NULL GROUP BY 1, 2"
+)
+WIND_ROSE_SQL = with_run(
+    "SELECT site_code, sector, hours, hours / sum(hours) OVER (PARTITION BY site_code) AS share FROM ("
+    "SELECT r.site_code, CAST(floor(c.wind_direction / 30.0) AS INTEGER) AS sector, CAST(count(*) AS BIGINT) AS hours "
+    "FROM cleaned c JOIN turbine_registry r ON CAST(c.turbine_id AS BIGINT) = r.turbine_id "
+    "WHERE NOT c.is_gap_filled AND NOT c.wind_direction_was_imputed AND NOT c.wind_direction_was_outlier "
+    "AND c.wind_direction IS NOT NULL GROUP BY 1, 2)"
+)
+TOP_UNDERPERFORMERS_SQL = with_run(
+    "SELECT measurement_date, rank, turbine_id, anomaly_z_score FROM ("
+    "SELECT measurement_date, CAST(row_number() OVER (PARTITION BY measurement_date ORDER BY anomaly_z_score, turbine_id) AS INTEGER) AS rank, "
+    "turbine_id, anomaly_z_score FROM labelled WHERE anomaly_z_score IS NOT NULL) WHERE rank <= 5"
+)
+GAP_EPISODES_SQL = with_run(
+    "SELECT turbine_id, min(timestamp) AS gap_start, max(timestamp) AS gap_end, CAST(count(*) AS BIGINT) AS hours FROM ("
+    "SELECT turbine_id, timestamp, CAST(floor(epoch(timestamp) / 3600) AS BIGINT) "
+    "- row_number() OVER (PARTITION BY turbine_id ORDER BY timestamp) AS run FROM cleaned WHERE is_gap_filled) "
+    "GROUP BY turbine_id, run"
+)
+MONTHLY_AVAILABILITY_SQL = with_run(
+    "SELECT turbine_id, month, CAST(count(*) AS BIGINT) AS expected_hours, "
+    "CAST(count(*) FILTER (WHERE NOT is_gap_filled) AS BIGINT) AS observed_hours, "
+    "count(*) FILTER (WHERE NOT is_gap_filled) / count(*) AS availability "
+    "FROM (SELECT *, CAST(date_trunc('month', measurement_date) AS DATE) AS month FROM cleaned) GROUP BY ROLLUP (month, turbine_id)"
+)
+DUPLICATE_CONFLICTS_SQL = with_run(
+    "SELECT timestamp, turbine_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT source_file) AS BIGINT) AS files, "
+    "coalesce(min(wind_speed) <> max(wind_speed), false) OR coalesce(min(wind_direction) <> max(wind_direction), false) "
+    "OR coalesce(min(power_output) <> max(power_output), false) AS conflicting "
+    "FROM valid GROUP BY timestamp, turbine_id HAVING count(*) >= 2"
+)
+ROSTER_RECONCILIATION_SQL = with_run(
+    "SELECT coalesce(r.turbine_id, v.turbine_id) AS turbine_id, r.turbine_id IS NOT NULL AS in_registry, "
+    "v.turbine_id IS NOT NULL AS in_readings, CAST(coalesce(v.n, 0) AS BIGINT) AS valid_rows "
+    "FROM (SELECT DISTINCT turbine_id FROM turbine_registry) r FULL OUTER JOIN "
+    "(SELECT CAST(turbine_id AS BIGINT) AS turbine_id, count(*) AS n FROM valid GROUP BY 1) v ON r.turbine_id = v.turbine_id"
+)
+MANIFEST_RECONCILIATION_SQL = with_run(
+    "SELECT coalesce(t.source_file, d.source_file) AS source_file, t.source_file IS NOT NULL AS in_readings, "
+    "d.source_file IS NOT NULL AS in_manifest, CAST(coalesce(t.n, 0) AS BIGINT) AS readings_rows "
+    "FROM (SELECT source_file, count(*) AS n FROM turbine_readings GROUP BY 1) t FULL OUTER JOIN "
+    "(SELECT DISTINCT source_file FROM file_deliveries) d ON t.source_file = d.source_file "
+    "WHERE (t.source_file IS NULL) <> (d.source_file IS NULL)"
+)
+FILE_QUALITY_REPORT_SQL = with_run(
+    "SELECT source_file, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS rejected, "
+    "CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS valid, "
+    "CAST(count(*) FILTER (WHERE ok AND date_trunc('hour', timestamp) <> timestamp) AS BIGINT) AS off_hour, "
+    "CAST(count(*) FILTER (WHERE ok AND raw_wind_speed IS NOT NULL AND NOT coalesce(wind_speed >= 0 AND wind_speed <= 60, false)) AS BIGINT) AS speed_outliers, "
+    "CAST(count(*) FILTER (WHERE ok AND raw_wind_direction IS NOT NULL AND NOT coalesce(wind_direction >= 0 AND wind_direction < 360, false)) AS BIGINT) AS direction_outliers, "
+    "CAST(count(*) FILTER (WHERE ok AND raw_power_output IS NOT NULL AND NOT coalesce(power_output >= 0 AND power_output <= 5, false)) AS BIGINT) AS power_outliers "
+    "FROM (SELECT *, coalesce(timestamp IS NOT NULL AND turbine_id IS NOT NULL AND turbine_id > 0, false) AS ok FROM typed) GROUP BY source_file"
+)

@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duck_connection
 from gustline.plans import reference_sql as R
-from gustline.plans import stages
+from gustline.plans import reports, stages
 
 CASES = {
     "typed_parse": (stages.typed_parse_query, R.TYPED_PARSE_SQL),
@@ -24,6 +24,20 @@ CASES = {
     "turbine_daily_summary": (stages.turbine_daily_summary_query, R.TURBINE_DAILY_SUMMARY_SQL),
     "fleet_daily_baseline": (stages.fleet_daily_baseline_query, R.FLEET_DAILY_BASELINE_SQL),
     "run_report": (stages.run_report_query, R.RUN_REPORT_SQL),
+    "hourly_fleet_power": (reports.hourly_fleet_power_query, R.HOURLY_FLEET_POWER_SQL),
+    "fleet_daily_quality": (reports.fleet_daily_quality_query, R.FLEET_DAILY_QUALITY_SQL),
+    "threshold_sensitivity": (reports.threshold_sensitivity_query, R.THRESHOLD_SENSITIVITY_SQL),
+    "site_daily_energy": (reports.site_daily_energy_query, R.SITE_DAILY_ENERGY_SQL),
+    "capacity_factor_daily": (reports.capacity_factor_daily_query, R.CAPACITY_FACTOR_DAILY_SQL),
+    "power_curve_bins": (reports.power_curve_bins_query, R.POWER_CURVE_BINS_SQL),
+    "wind_rose": (reports.wind_rose_query, R.WIND_ROSE_SQL),
+    "top_underperformers": (reports.top_underperformers_query, R.TOP_UNDERPERFORMERS_SQL),
+    "gap_episodes": (reports.gap_episodes_query, R.GAP_EPISODES_SQL),
+    "monthly_availability": (reports.monthly_availability_query, R.MONTHLY_AVAILABILITY_SQL),
+    "duplicate_conflicts": (reports.duplicate_conflicts_query, R.DUPLICATE_CONFLICTS_SQL),
+    "roster_reconciliation": (reports.roster_reconciliation_query, R.ROSTER_RECONCILIATION_SQL),
+    "manifest_reconciliation": (reports.manifest_reconciliation_query, R.MANIFEST_RECONCILIATION_SQL),
+    "file_quality_report": (reports.file_quality_report_query, R.FILE_QUALITY_REPORT_SQL),
 }
 
 
