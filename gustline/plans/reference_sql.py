@@ -340,3 +340,26 @@ FILE_QUALITY_REPORT_SQL = with_run(
     "CAST(count(*) FILTER (WHERE ok AND raw_power_output IS NOT NULL AND NOT coalesce(power_output >= 0 AND power_output <= 5, false)) AS BIGINT) AS power_outliers "
     "FROM (SELECT *, coalesce(timestamp IS NOT NULL AND turbine_id IS NOT NULL AND turbine_id > 0, false) AS ok FROM typed) GROUP BY source_file"
 )
+ANOMALY_STREAKS_SQL = with_run(
+    "SELECT turbine_id, anomaly_direction, min(measurement_date) AS first_date, max(measurement_date) AS last_date, "
+    "CAST(count(*) AS BIGINT) AS days FROM ("
+    "SELECT turbine_id, anomaly_direction, measurement_date, measurement_date - CAST(row_number() OVER "
+    "(PARTITION BY turbine_id, anomaly_direction ORDER BY measurement_date) AS INTEGER) AS run FROM labelled WHERE is_anomaly) "
+    "GROUP BY turbine_id, anomaly_direction, run"
+)
+KEY_COLLISIONS_SQL = with_run(
+    "SELECT turbine_id, CAST(count(*) AS BIGINT) AS hours, CAST(count(*) FILTER (WHERE collides) AS BIGINT) AS colliding_hours FROM ("
+    "SELECT turbine_id, timestamp, bool_or(differs) AS collides FROM ("
+    "SELECT turbine_id, timestamp, source_file, coalesce(min(wind_speed) <> max(wind_speed), false) "
+    "OR coalesce(min(wind_direction) <> max(wind_direction), false) OR coalesce(min(power_output) <> max(power_output), false) AS differs "
+    "FROM valid GROUP BY turbine_id, timestamp, source_file) GROUP BY turbine_id, timestamp) GROUP BY turbine_id"
+)
+SITE_PEER_ZSCORE_SQL = with_run(
+    "SELECT measurement_date, turbine_id, site_code, avg_power_output_mw, site_avg_mw, site_stddev_mw, z, "
+    "coalesce(abs(z) > 2.0, false) AS is_anomaly FROM ("
+    "SELECT *, CASE WHEN site_stddev_mw > 0 THEN (avg_power_output_mw - site_avg_mw) / site_stddev_mw END AS z FROM ("
+    "SELECT s.measurement_date, s.turbine_id, r.site_code, s.avg_power_output_mw, "
+    "avg(s.avg_power_output_mw) OVER (PARTITION BY r.site_code, s.measurement_date) AS site_avg_mw, "
+    "stddev_samp(s.avg_power_output_mw) OVER (PARTITION BY r.site_code, s.measurement_date) AS site_stddev_mw "
+    "FROM summary s JOIN turbine_registry r ON CAST(s.turbine_id AS BIGINT) = r.turbine_id))"
+)

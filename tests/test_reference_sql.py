@@ -38,6 +38,9 @@ CASES = {
     "roster_reconciliation": (reports.roster_reconciliation_query, R.ROSTER_RECONCILIATION_SQL),
     "manifest_reconciliation": (reports.manifest_reconciliation_query, R.MANIFEST_RECONCILIATION_SQL),
     "file_quality_report": (reports.file_quality_report_query, R.FILE_QUALITY_REPORT_SQL),
+    "anomaly_streaks": (reports.anomaly_streaks_query, R.ANOMALY_STREAKS_SQL),
+    "key_collisions": (reports.key_collisions_query, R.KEY_COLLISIONS_SQL),
+    "site_peer_zscore": (reports.site_peer_zscore_query, R.SITE_PEER_ZSCORE_SQL),
 }
 
 
