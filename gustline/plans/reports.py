@@ -11,6 +11,7 @@ from gustline.operators import audit, fleet, models
 from gustline.operators.ingest import typed_parse, valid_readings
 from gustline.operators.iterative import global_rank, iterative_peer_baseline
 from gustline.operators.requests import validate_run_requests
+from gustline.plans.job import clean_and_score
 from gustline.plans.stages import default_run, range_sanitize_query, raw_readings, valid_readings_query
 from gustline.tables import DELIVERIES, REGISTRY, RUN_REQUESTS, SITES, load, use_utc
 
@@ -198,3 +199,34 @@ def next_day_power_forecast_query(spark: SparkSession, folder: str) -> DataFrame
     """Each farm's hourly power forecast for the day after its cleaned history ends."""
     site_hours = models.site_hourly_power(default_run(spark, folder).cleaned, load(spark, folder, REGISTRY))
     return models.next_day_forecast(site_hours)
+
+
+# Delivery cut-off of the restatement audit: what had landed by mid-April.
+RESTATEMENT_CUTOFF = "2025-04-15 00:00:00"
+
+
+def late_reading_restatement_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Turbine-days whose average or anomaly label changes once late or unlogged files count.
+
+    'Before' runs the job over the lines of files first logged by the cut-off;
+    'after' over all lines. Averages differing by at most 1e-9 relative are equal.
+    """
+    raw = raw_readings(spark, folder)
+    first = audit.first_delivery(load(spark, folder, DELIVERIES))
+    on_time = first.filter(F.col("delivered_at") <= F.lit(RESTATEMENT_CUTOFF).cast("timestamp")).select("source_file")
+    keys = ["measurement_date", "turbine_id"]
+
+    def side(frame: DataFrame, label: str) -> DataFrame:
+        scored = clean_and_score(frame).scored
+        return scored.select(*keys, F.col("avg_power_output_mw").alias(f"avg_{label}"), F.col("is_anomaly").alias(f"anomaly_{label}"))
+
+    before = side(raw.join(on_time, "source_file", "left_semi"), "before")
+    after = side(raw, "after")
+    joined = before.join(after, keys, "full_outer")
+    a, b = F.col("avg_before"), F.col("avg_after")
+    close = a.isNotNull() & b.isNotNull() & (F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)))
+    avg_changed = ~(a.eqNullSafe(b) | close)
+    label_changed = ~F.col("anomaly_before").eqNullSafe(F.col("anomaly_after"))
+    return joined.filter(avg_changed | label_changed).select(
+        *keys, "avg_before", "avg_after", "anomaly_before", "anomaly_after"
+    )
