@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ from gustline.tables import load, stage_parquet
 
 BINS = 128
 ROWS_PER_BAND = 4
+#: 64-bit words of the bitmap that marks where a set's hashes fall.
+MAP_WORDS = 32
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -54,30 +58,39 @@ def band_keys(shingles: np.ndarray, donors: np.ndarray) -> np.ndarray:
     return mixed(total).view(np.int64)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """``MAP_WORDS`` longs with the bit of every hash set."""
+    bits = np.zeros(64 * MAP_WORDS, np.uint8)
+    bits[(shingles % np.uint64(64 * MAP_WORDS)).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def signatures(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, n_shingles, digest, bands`` of each row; digest and bands are null without words."""
+    """``doc_id, n_shingles, digest, bands, marks`` of each row; all but the size are null without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, donors = WordHashes(), _donors()
         for batch in batches:
-            sizes, digests, bands = [], [], []
+            sizes, digests, bands, marks = [], [], [], []
             for text in byte_texts(batch.column(1)):
                 shingles = shingle_set(hashes.of(text.lower().split()), shingle_words)
                 sizes.append(len(shingles))
                 digests.append(hashlib.md5(shingles.tobytes()).digest() if len(shingles) else None)
                 bands.append(band_keys(shingles, donors) if len(shingles) else None)
+                marks.append(bitmap(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.array(bands, pa.list_(pa.int64())),
+                    pa.array(marks, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "digest", "bands"],
+                ["doc_id", "n_shingles", "digest", "bands", "marks"],
             )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, bands array<long>"
+        sign, "doc_id long, n_shingles long, digest binary, bands array<long>, marks array<long>"
     )
 
 
@@ -103,6 +116,19 @@ def _alike(n_left: str, n_right: str, percent: int):
     return 100 * F.least(n_left, n_right) >= percent * F.greatest(n_left, n_right)
 
 
+def _may_reach(n_left: str, left: str, n_right: str, right: str, percent: int):
+    """False only where the bitmaps prove too many hashes of either set to be missing in the other.
+
+    A bit set on one side alone stands for at least one hash that the other side lacks.
+    """
+
+    def alone(a: str, b: str):
+        return reduce(add, (F.bit_count(F.col(a)[i].bitwiseAND(F.bitwise_not(F.col(b)[i]))) for i in range(MAP_WORDS)))
+
+    common = F.least(F.col(n_left) - alone(left, right), F.col(n_right) - alone(right, left))
+    return (100 + percent) * common >= percent * (F.col(n_left) + F.col(n_right))
+
+
 def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
     pairs = stage_parquet(pairs, "candidate-pairs")
@@ -173,13 +199,21 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         .filter("low < high")
         .select("bucket")
     )
-    rest = placed.join(mixed_buckets, "bucket", "left_semi")
+    rest = placed.join(mixed_buckets, "bucket", "left_semi").join(members.select("doc_id", "marks"), "doc_id")
     other = rest.select(
-        "bucket", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("component_b")
+        "bucket",
+        F.col("doc_id").alias("b"),
+        F.col("n_shingles").alias("n_b"),
+        F.col("component").alias("component_b"),
+        F.col("marks").alias("marks_b"),
     )
     across = (
         rest.join(other, "bucket")
-        .filter((F.col("component") < F.col("component_b")) & _alike("n_shingles", "n_b", percent))
+        .filter(
+            (F.col("component") < F.col("component_b"))
+            & _alike("n_shingles", "n_b", percent)
+            & _may_reach("n_shingles", "marks", "n_b", "marks_b", percent)
+        )
         .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b"))
         .distinct()
         .join(stars.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")), ["a", "b"], "left_anti")
