@@ -12,7 +12,7 @@ from gustline.llm.toxicity import fitted_chance
 from gustline.tables import load
 
 #: Slots that character trigrams of the text are hashed to.
-SLOTS = 4096
+SLOTS = 2048
 METADATA = ("source", "lang")
 
 
@@ -22,7 +22,7 @@ def content_view(text: bytes) -> np.ndarray:
     if len(codes) < 3:
         return np.zeros(SLOTS, np.float32)
     grams = (codes[:-2] * np.uint32(0x01000193) ^ codes[1:-1]) * np.uint32(0x01000193) ^ codes[2:]
-    counts = np.bincount((grams * np.uint32(0x9E3779B1)) >> np.uint32(20), minlength=SLOTS)
+    counts = np.bincount((grams * np.uint32(0x9E3779B1)) >> np.uint32(21), minlength=SLOTS)
     return np.sqrt(counts / counts.sum()).astype(np.float32)
 
 
@@ -47,14 +47,14 @@ _CLASS = np.array(
 def _linear(rows: np.ndarray, good: np.ndarray, weight: np.ndarray, steps: int = 300) -> np.ndarray:
     """Logistic regression by accelerated gradient steps; the last value is the bias."""
     design = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
-    weight = weight / weight.sum()
+    weight = (weight / weight.sum()).astype(np.float32)
     # The rows' mean square bounds the curvature, so this step never overshoots.
     rate = 4 / max(1e-9, float((weight * (design**2).sum(axis=1)).sum()))
-    theta = ahead = np.zeros(design.shape[1])
+    theta = ahead = np.zeros(design.shape[1], np.float32)
     for step in range(steps):
         chance = 1 / (1 + np.exp(-np.clip(ahead @ design.T, -30, 30)))
-        moved = ahead - rate * ((weight * (chance - good)) @ design + 1e-5 * ahead)
-        theta, ahead = moved, moved + step / (step + 3) * (moved - theta)
+        moved = ahead - np.float32(rate) * ((weight * (chance - good)).astype(np.float32) @ design + np.float32(1e-5) * ahead)
+        theta, ahead = moved, moved + np.float32(step / (step + 3)) * (moved - theta)
     return theta
 
 
@@ -107,7 +107,7 @@ def co_train(content: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: i
     return QualityModel(models[0], models[1], np.array([*scales, fitted_chance(both, label[left], good)]))
 
 
-def train_on(documents: DataFrame, labels: DataFrame, labelled: int = 3000, unlabelled: int = 3000) -> QualityModel | None:
+def train_on(documents: DataFrame, labels: DataFrame, labelled: int = 2500, unlabelled: int = 2500) -> QualityModel | None:
     """Train on at most ``labelled`` documents with a quality label and ``unlabelled`` without, drawn by hash.
 
     None if the labels don't hold both classes.

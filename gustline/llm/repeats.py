@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gustline.llm.text import WordHashes, byte_texts, gram_hashes
 from gustline.tables import load, stage_parquet
 
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Words of the run that selects a suffix.
 GRAM = 16
 
@@ -151,7 +152,7 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     """
     texts = documents.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     n_words = F.size(F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " "))
-    keys = stage_parquet(texts.select("doc_id", F.md5(F.lower("text")).alias("key")), "text-keys")
+    keys = stage_parquet(texts.select("doc_id", F.md5(F.translate("text", UPPER, LOWER)).alias("key")), "text-keys")
     equal = stage_parquet(
         keys.groupBy("key").agg(F.min("doc_id").alias("rep"), F.max("doc_id").alias("last")).filter("rep < last"), "equal-texts"
     )
