@@ -13,9 +13,9 @@ MEASURES = ("wind_speed", "wind_direction", "power_output")
 LINEAR_MEASURES = ("wind_speed", "power_output")
 
 # A turbine id is a base-10 integer with an optional sign and nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A measure is decimal or exponent notation, or NaN / Infinity / inf in any case.
-DOUBLE_TEXT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
+DOUBLE_TEXT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\z"
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -84,6 +84,6 @@ def lower_median(column: str) -> Column:
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)")
 
 
-def approx_lower_median(column: str, accuracy: int = 10_000) -> Column:
-    """Mergeable-sketch median whose rank error is at most n / accuracy."""
+def approx_lower_median(column: str, accuracy: int = 100_000) -> Column:
+    """Mergeable-sketch median: exact up to 10,000 values, rank error below n / 10,000 beyond."""
     return F.percentile_approx(column, 0.5, accuracy)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gustline.tables import materialize
 
 
-def iterative_peer_baseline(summary: DataFrame, k: float = 2.0, max_rounds: int = 1000) -> DataFrame:
+def iterative_peer_baseline(summary: DataFrame, k: float = 2.0) -> DataFrame:
     """Per day, drop turbines further than ``k`` sample deviations from the peer mean until stable.
 
     Each pass is one per-day aggregate of the kept turbines, joined back (the
@@ -26,7 +26,7 @@ def iterative_peer_baseline(summary: DataFrame, k: float = 2.0, max_rounds: int
         F.lit(0).alias("rounds"),
     )
     state = materialize(state)
-    for _ in range(max_rounds):
+    while True:  # every pass but the last removes a turbine-day, so this ends
         stats = state.filter("kept").groupBy("measurement_date").agg(
             F.avg("avg_power_output_mw").alias("baseline_mean"),
             F.stddev_samp("avg_power_output_mw").alias("baseline_stddev"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.config import DEFAULT_MAX_WIND_SPEED_MPS, DEFAULT_RATED_POWER_MW
-from gustline.functions.columns import MEASURES, count_present, reading_fingerprint
+from gustline.functions.columns import MEASURES, reading_fingerprint
 from gustline.operators.ingest import RAW_FIELDS
 
 KEY = ("timestamp", "turbine_id")
@@ -22,28 +22,20 @@ SANITIZED_COLUMNS = (
 def dedup_most_complete(valid: DataFrame) -> DataFrame:
     """Keep one whole row per ``(timestamp, turbine_id)``: the most complete one.
 
-    Order: most non-NULL parsed measures first (ranking precedes range checks, so an
-    impossible value still counts), then the smallest ``source_file``, then the
-    smallest SHA-256 fingerprint of the parsed values and file. The raw texts break
-    any remaining tie so the winner never depends on partitioning.
+    A first pass keeps the rows that miss the fewest measures and come from the first file by
+    name; values count as present even if they are impossible. Few keys have several such rows,
+    lines repeated inside one file. Only these are hashed, and the smallest fingerprint of values and
+    file wins; rows still equal differ at most in their raw text, which then decides.
 
-    Plan: ``row_number() == 1`` lets Spark insert a partial group limit before the
-    shuffle, so a key repeated many times (such as the factory-default turbine id)
-    sends at most one row per map task and key across the network.
+    Spark limits the first pass to each task's best rows before the shuffle, and the second works
+    on the same partitions.
     """
-    rank = Window.partitionBy(*KEY).orderBy(
-        F.col("_present").desc(),
-        F.col("source_file").asc_nulls_last(),
-        F.col("_fingerprint").asc(),
-        *(F.col(f"raw_{name}").asc_nulls_last() for name in RAW_FIELDS),
-    )
-    return (
-        valid.withColumn("_present", count_present(*MEASURES))
-        .withColumn("_fingerprint", reading_fingerprint())
-        .withColumn("_rank", F.row_number().over(rank))
-        .filter(F.col("_rank") == 1)
-        .drop("_present", "_fingerprint", "_rank")
-    )
+    missing = sum((F.col(m).isNull().cast("int") for m in MEASURES), F.lit(0))
+    key = Window.partitionBy(*KEY)
+    best = valid.withColumn("_place", F.rank().over(key.orderBy(missing, "source_file"))).filter("_place = 1")
+    tied = best.withColumn("_tied", F.count("*").over(key) > 1)
+    order = key.orderBy(F.when(F.col("_tied"), reading_fingerprint()), *(f"raw_{name}" for name in RAW_FIELDS))
+    return tied.withColumn("_place", F.row_number().over(order)).filter("_place = 1").drop("_place", "_tied")
 
 
 def _limit(value: float | Column) -> Column:

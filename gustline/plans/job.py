@@ -2,8 +2,8 @@
 
 Order: parse, split off rejects, take the roster, date-filter, deduplicate,
 range-check, build the hourly grid, impute, summarise per day, score against the
-day's fleet. Nothing is written and nothing is executed except the one-row date
-bounds aggregate when a bound is unset; the caller runs or publishes the frames.
+day's fleet. The deduplicated readings are staged at once, the turbine-day summary when it
+is first asked for; all else runs when the caller reads or publishes the frames.
 
 Days are calendar days in the session time zone; run the session in UTC for UTC days.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -33,8 +34,6 @@ class JobResult:
     """The frames of one run. ``scored`` is stored as ``turbine_daily_summary``."""
 
     cleaned: DataFrame
-    daily_summary: DataFrame
-    scored: DataFrame
     rejected: DataFrame
     valid: DataFrame
     sanitized: DataFrame
@@ -42,6 +41,16 @@ class JobResult:
     roster: DataFrame
     start_date: date | None
     end_date: date | None
+    threshold: float
+
+    @cached_property
+    def daily_summary(self) -> DataFrame:
+        """One row per turbine-day, stored once: the hourly grid isn't expanded again to score it."""
+        return stage_parquet(daily_summary(self.cleaned), "turbine-days")
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        return score_against_fleet(self.daily_summary, self.threshold)
 
     @property
     def anomalies(self) -> DataFrame:
@@ -86,6 +95,4 @@ def clean_and_score(
     start, end = resolve_date_bounds(sanitized, config.start_date, config.end_date)
     matched = grid_readings(sanitized, roster if supplied else None, start, end)
     cleaned = impute_hourly(sanitized, roster, start, end, exact_fleet=exact_fleet_median, matched=matched)
-    summary = daily_summary(cleaned)
-    scored = score_against_fleet(summary, config.anomaly_threshold)
-    return JobResult(cleaned, summary, scored, rejected, valid, sanitized, matched, roster, start, end)
+    return JobResult(cleaned, rejected, valid, sanitized, matched, roster, start, end, config.anomaly_threshold)

@@ -19,16 +19,13 @@ def readings_as_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_turbine_tables(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Run the default job and replace the four result tables of ``database``."""
-    store = TableStore(spark, database)
-    config = RunConfig()
-    run = clean_and_score(readings_as_raw(spark, folder), config)
-    return publish_results(store, run, config.anomaly_threshold)
+    return publish_results(TableStore(spark, database), clean_and_score(readings_as_raw(spark, folder), RunConfig()))
 
 
 def partition_replace_run(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Publish the default run, then restate 1-14 April only, keeping every other date."""
-    publish_turbine_tables(spark, folder, database)
+    """Publish the default run's turbine-days, then restate 1-14 April only, keeping every other date."""
     store = TableStore(spark, database)
+    publish_results(store, clean_and_score(readings_as_raw(spark, folder), RunConfig()))
     limited = default_run(spark, folder, RunConfig(start_date=APRIL_START, end_date=APRIL_END))
     store.replace_partitions(limited.scored, SCORED_TABLE)
     return store.table(SCORED_TABLE)

@@ -168,18 +168,17 @@ def date_limited_run_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_report(run: JobResult) -> DataFrame:
-    """Row counts of the four published datasets of a run, as ``(dataset, rows)``."""
-    frames = {
-        "cleaned_measurements": run.cleaned,
-        "turbine_daily_summary": run.scored,
-        "turbine_daily_anomalies": run.anomalies,
-        "rejected_records": run.rejected,
-    }
-    counts = [frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows") for name, frame in frames.items()]
-    out = counts[0]
-    for frame in counts[1:]:
-        out = out.unionByName(frame)
-    return out
+    """Row counts of the four published datasets of a run, as ``(dataset, rows)``.
+
+    The turbine-days tell how many hours, days and anomalies there are, so the hourly series isn't built again.
+    """
+    counts = run.scored.agg(
+        F.coalesce(F.sum("records_expected"), F.lit(0)).alias("cleaned_measurements"),
+        F.count("*").alias("turbine_daily_summary"),
+        F.count_if("is_anomaly").alias("turbine_daily_anomalies"),
+    )
+    rejected = run.rejected.agg(F.count("*").alias("rejected_records"))
+    return counts.unpivot([], counts.columns, "dataset", "rows").union(rejected.unpivot([], rejected.columns, "dataset", "rows"))
 
 
 def run_report_query(spark: SparkSession, folder: str) -> DataFrame:

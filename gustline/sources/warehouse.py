@@ -1,20 +1,21 @@
 """Publishing results as Parquet tables in a database of the session catalog.
 
-Each table lives in a folder of its own under the database location and is
-registered over it. A write replaces the folder's contents, so a run that stopped
-part-way (a table half-written, or files left behind without a catalog entry) is
-repaired by simply running again: no manual cleanup, and no rows of the stopped
-run survive. Partitioned tables are rebalanced by date before writing, so each date
+Every write goes to a new folder of its own, and a view of the table's name then points to it. Runs that
+overlap never touch each other's files, readers see a whole table at any time, and what a stopped
+run left behind is never read. Partitioned tables are rebalanced by date before writing, so each date
 gets a few files of the advisory size rather than one file per task and date.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.config import DEFAULT_DATABASE, check_identifier
-from gustline.operators.scoring import anomalies_only, daily_summary, score_against_fleet
+from gustline.operators.scoring import anomalies_only
 from gustline.plans.job import JobResult
 
 PARTITION_COLUMN = "measurement_date"
@@ -31,6 +32,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
         self.spark = spark
         self.database = check_identifier(database, "database")
+        self.folders: dict[str, str] = {}
 
     def qualified(self, table: str) -> str:
         return f"{self.database}.{check_identifier(table, 'table')}"
@@ -39,40 +41,41 @@ class TableStore:
         """Create the database when missing."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
 
-    def location(self, table: str) -> str:
+    def new_folder(self, table: str) -> str:
+        """A folder that no other run writes to."""
         root = self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
-        return f"{root}/{check_identifier(table, 'table')}"
+        return f"{root}/{check_identifier(table, 'table')}/{uuid.uuid4().hex}"
 
     def replace(self, frame: DataFrame, table: str, partitioned: bool = True) -> None:
         """Replace the whole table, partitioned by date when asked and possible."""
-        name = self.qualified(table)
         by_date = partitioned and PARTITION_COLUMN in frame.columns
-        if by_date:
-            frame = frame.hint("rebalance", PARTITION_COLUMN)
-        writer = frame.write.format("parquet").mode("overwrite").option("path", self.location(table))
-        if by_date:
-            writer = writer.partitionBy(PARTITION_COLUMN)
-        writer.saveAsTable(name)
+        writer = (frame.hint("rebalance", PARTITION_COLUMN) if by_date else frame).write
+        folder = self.new_folder(table)
+        (writer.partitionBy(PARTITION_COLUMN) if by_date else writer).parquet(folder)
+        if by_date and self.spark.read.schema(frame.schema).parquet(folder).isEmpty():
+            # Without rows there are no partitions to tell the columns; one empty file does.
+            folder = self.new_folder(table)
+            self.spark.createDataFrame([], frame.schema).write.parquet(folder)
+        self.folders[table] = folder
+        view = f"CREATE OR REPLACE VIEW {self.qualified(table)} AS SELECT * FROM parquet.`{folder}`"
+        try:
+            self.spark.sql(view)
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+                raise
+            self.spark.sql(view)  # another run created it just now, so there is one to replace
 
     def replace_partitions(self, frame: DataFrame, table: str) -> None:
-        """Overwrite only the date partitions present in ``frame``; all others stay."""
-        name = self.qualified(table)
-        columns = self.spark.table(name).columns
-        conf = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(conf)
-        self.spark.conf.set(conf, "dynamic")
-        try:
-            (
-                frame.select(*columns)
-                .hint("rebalance", PARTITION_COLUMN)
-                .write.option("partitionOverwriteMode", "dynamic")
-                .insertInto(name, overwrite=True)
-            )
-        finally:
-            self.spark.conf.set(conf, previous)
-        self.spark.catalog.refreshTable(name)
+        """Overwrite, in a table that this store has written, only the date partitions present in ``frame``."""
+        columns = self.table(table).columns
+        rows = frame.select(*columns).hint("rebalance", PARTITION_COLUMN)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(PARTITION_COLUMN).parquet(self.folders[table])
 
     def table(self, table: str) -> DataFrame:
+        """The table as this store wrote it, else as the catalog has it."""
+        if table in self.folders:
+            return self.spark.read.parquet(self.folders[table])
         return self.spark.table(self.qualified(table))
 
     def row_counts(self, tables: tuple[str, ...] = PUBLISHED_TABLES) -> DataFrame:
@@ -87,17 +90,11 @@ class TableStore:
         return out
 
 
-def publish_results(store: TableStore, run: JobResult, threshold: float) -> DataFrame:
-    """Write the four tables of a run and return their row counts read back.
-
-    The cleaned table is written first and read back for the daily summary, so the
-    grid and imputation run once, and each later table starts from a written one
-    instead of recomputing the job.
-    """
+def publish_results(store: TableStore, run: JobResult) -> DataFrame:
+    """Write the four tables of a run and return their row counts read back."""
     store.initialise()
     store.replace(run.cleaned, CLEANED_TABLE)
-    scored = score_against_fleet(daily_summary(store.table(CLEANED_TABLE)), threshold)
-    store.replace(scored, SCORED_TABLE)
+    store.replace(run.scored, SCORED_TABLE)
     store.replace(anomalies_only(store.table(SCORED_TABLE)), ANOMALIES_TABLE)
     store.replace(run.rejected, REJECTED_TABLE, partitioned=False)
     return store.row_counts()
