@@ -32,20 +32,20 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, s
     # P(count <= k) for each k, up to where what is left is too small for a hash to hit.
     longest = F.ceil(F.col("mean") + 12 * F.sqrt("mean") + 24).cast("int")
     rates = stage_parquet(
-        weighed.withColumn("mean", mean).select(F.col("source").alias("_source"), "mean", _cumulative("mean", longest).alias("_steps")),
+        weighed.withColumn("mean", mean).select(F.col("source").alias("_mix_source"), _cumulative("mean", longest).alias("_mix_steps")),
         "source-rates",
     )
     point = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
-    count = F.size(F.filter("_steps", lambda reached: reached <= F.col("_point")))
+    count = F.size(F.filter("_mix_steps", lambda reached: reached <= F.col("_mix_point")))
     copies = (
-        documents.withColumn("_point", point)
-        .join(rates, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_count", count)
-        .filter("_count > 0")
-        .select(*documents.columns, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_copy"))
+        documents.withColumn("_mix_point", point)
+        .join(rates, F.col("source").eqNullSafe(F.col("_mix_source")))
+        .withColumn("_mix_count", count)
+        .filter("_mix_count > 0")
+        .select(*documents.columns, F.explode(F.sequence(F.lit(1), F.col("_mix_count"))).alias("_mix_copy"))
     )
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "text", "_copy")
-    return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").select(documents.columns)
+    place = F.xxhash64(F.lit(seed + 1), "doc_id", "text", "_mix_copy")
+    return copies.withColumn("_mix_place", place).repartition("_mix_place").sortWithinPartitions("_mix_place").select(documents.columns)
 
 
 def _cumulative(mean: str, longest: Column) -> Column:

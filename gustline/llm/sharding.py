@@ -15,7 +15,7 @@ STEP = 8
 
 def _bits(depth: int | Column) -> Column:
     """The first ``depth`` bits of the document hash, as text."""
-    return F.substring(F.lpad(F.bin("hash"), 64, "0"), F.lit(1), F.lit(depth) if isinstance(depth, int) else depth)
+    return F.substring(F.lpad(F.bin("_shard_hash"), 64, "0"), F.lit(1), F.lit(depth) if isinstance(depth, int) else depth)
 
 
 def with_shards(documents: DataFrame, limit_bytes: int) -> DataFrame:
@@ -35,18 +35,18 @@ def with_shards(documents: DataFrame, limit_bytes: int) -> DataFrame:
     kept = [c for c in documents.columns if c not in ("shard", "shard_bytes")]
     hashed = documents.select(
         *kept,
-        F.xxhash64("doc_id", "text").alias("hash"),
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("_bytes"),
+        F.xxhash64("doc_id", "text").alias("_shard_hash"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("_shard_size"),
     )
     sizes = stage_parquet(
-        hashed.groupBy("hash").agg(F.sum("_bytes").alias("bytes"), F.count("*").alias("copies")), "hash-sizes"
+        hashed.groupBy("_shard_hash").agg(F.sum("_shard_size").alias("bytes"), F.count("*").alias("copies")), "hash-sizes"
     )
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     depth = min(64, max(0, math.ceil(math.log2(max(1, total / limit_bytes)))) + 4)
     found, rest, before = [], sizes, 0
     while True:
         cells = rest.groupBy(_bits(depth).alias("cell")).agg(
-            F.sum("bytes").alias("bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")
+            F.sum("bytes").alias("bytes"), F.min("_shard_hash").alias("low"), F.max("_shard_hash").alias("high")
         )
         cells = stage_parquet(cells, "shard-cells")
         levels = cells.select("cell", "bytes", F.explode(F.sequence(F.lit(before), F.lit(depth))).alias("depth"))
@@ -79,22 +79,22 @@ def with_shards(documents: DataFrame, limit_bytes: int) -> DataFrame:
         )
         placed = placed.join(entries, _bits(n) == F.col(f"_cell_{n}"), "left")
     entry = F.coalesce(*[F.col(f"_entry_{n}") for n in depths]) if depths else F.struct(F.lit("").alias("shard"), F.lit(0).cast("long").alias("shard_bytes"))
-    placed = placed.select(*kept, "hash", "_bytes", entry.alias("_entry"))
+    placed = placed.select(*kept, "_shard_hash", "_shard_size", entry.alias("_shard_entry"))
     crowded = sizes.filter((F.col("bytes") > limit_bytes) & (F.col("copies") > 1))
     if crowded.isEmpty():
-        return placed.select(*kept, "_entry.shard", "_entry.shard_bytes")
+        return placed.select(*kept, "_shard_entry.shard", "_shard_entry.shard_bytes")
     return _with_parts(placed, crowded, kept, limit_bytes)
 
 
 def _with_parts(placed: DataFrame, crowded: DataFrame, kept: list[str], limit_bytes: int) -> DataFrame:
     """Deal equal rows that are too many for one shard to numbered parts of it."""
-    each = F.greatest(F.lit(1), F.floor(F.lit(limit_bytes) / F.col("_bytes")))
-    turn = F.floor((F.row_number().over(Window.partitionBy("hash").orderBy("_bytes")) - 1) / each)
-    equal = placed.join(crowded.select("hash"), "hash", "left_semi").withColumn("_part", turn)
-    size = F.sum("_bytes").over(Window.partitionBy("hash", "_part"))
-    named = F.concat_ws("-", "_entry.shard", F.col("_part").cast("string"))
-    others = placed.join(crowded.select("hash"), "hash", "left_anti")
-    return others.select(*kept, "_entry.shard", "_entry.shard_bytes").union(
+    each = F.greatest(F.lit(1), F.floor(F.lit(limit_bytes) / F.col("_shard_size")))
+    turn = F.floor((F.row_number().over(Window.partitionBy("_shard_hash").orderBy("_shard_size")) - 1) / each)
+    equal = placed.join(crowded.select("_shard_hash"), "_shard_hash", "left_semi").withColumn("_part", turn)
+    size = F.sum("_shard_size").over(Window.partitionBy("_shard_hash", "_part"))
+    named = F.concat_ws("-", "_shard_entry.shard", F.col("_part").cast("string"))
+    others = placed.join(crowded.select("_shard_hash"), "_shard_hash", "left_anti")
+    return others.select(*kept, "_shard_entry.shard", "_shard_entry.shard_bytes").union(
         equal.select(*kept, named.alias("shard"), size.alias("shard_bytes"))
     )
 
