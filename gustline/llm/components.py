@@ -25,15 +25,16 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         .distinct(),
         "component-edges",
     )
-    before = None
-    while True:
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:
-            return current.select("node", F.col("root").alias("component")).union(
-                current.select("root", "root").distinct()
-            )
-        before = state
+    while not _are_stars(current):
         current = stage_parquet(_small_star(_large_star(current)), "component-edges")
+    return current.select("node", F.col("root").alias("component")).union(current.select("root", "root").distinct())
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one root, and no root has another."""
+    if not edges.groupBy("node").count().filter("count > 1").isEmpty():
+        return False
+    return edges.join(edges.select(F.col("node").alias("root")), "root", "left_semi").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
