@@ -130,9 +130,15 @@ def _may_reach(n_left: str, left: str, n_right: str, right: str, percent: int):
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+    """The pairs ``a, b`` whose full shingle sets are similar enough.
+
+    The ids wanted are written first: their size is known when the join with the texts
+    is planned, so the texts are only shuffled where the ids are too many to broadcast.
+    """
     pairs = stage_parquet(pairs, "candidate-pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    wanted = stage_parquet(
+        pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidate-ids"
+    )
     sets = stage_parquet(
         shingle_sets(documents.join(wanted, "doc_id", "left_semi"), shingle_words), "candidate-sets"
     )
@@ -168,13 +174,14 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     texts or null. Rows that share a ``doc_id`` are one document. Other columns are ignored.
     """
     signed = stage_parquet(signatures(documents, shingle_words), "signatures")
-    classes = (
+    members = (
         signed.filter("digest IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("rep"))
+        .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "marks")).alias("first"))
+        .select("digest", "first.*")
     )
-    classes = stage_parquet(classes, "equal-sets")
-    members = signed.join(classes, (signed.digest == classes.digest) & (signed.doc_id == classes.rep), "left_semi")
+    members = stage_parquet(members, "equal-sets")
+    classes = members.select("digest", F.col("doc_id").alias("rep"))
     rows = members.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     hubs = (
         rows.groupBy("bucket")
