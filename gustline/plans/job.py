@@ -57,12 +57,18 @@ class JobResult:
         return anomalies_only(self.scored)
 
 
+def stored_readings(raw: DataFrame) -> DataFrame:
+    """The raw lines' valid readings, deduplicated and stored for several runs to share."""
+    return stage_parquet(dedup_most_complete(split_rejected(typed_parse(raw))[0]), "deduplicated-readings")
+
+
 def clean_and_score(
     raw: DataFrame,
     config: RunConfig | None = None,
     roster: DataFrame | None = None,
     exact_fleet_median: bool = False,
     stage: bool = True,
+    deduplicated: DataFrame | None = None,
 ) -> JobResult:
     """Run the job on raw lines (five strings plus ``source_file``).
 
@@ -73,14 +79,18 @@ def clean_and_score(
     With ``stage`` (the default) the deduplicated, range-checked readings are written
     once as Parquet under ``spark.checkpoint.dir`` and every later branch (roster,
     bounds, the three statistic tiers and the grid) reads them from there, so the
-    raw lines are parsed and deduplicated once per run.
+    raw lines are parsed and deduplicated once per run. Runs that differ only in their
+    ``config`` can share ``deduplicated``, the ``stored_readings`` of ``raw``: the date
+    filter looks at the time alone, which is part of the deduplication key.
     """
     config = config or RunConfig()
     typed = typed_parse(raw)
     valid, rejected = split_rejected(typed)
-    selected = date_range_filter(valid, config.start_date, config.end_date)
-    deduplicated = dedup_most_complete(selected)
-    sanitized = range_sanitize(deduplicated, config.max_wind_speed_mps, config.rated_power_mw)
+    if deduplicated is None:
+        selected = dedup_most_complete(date_range_filter(valid, config.start_date, config.end_date))
+    else:
+        selected = date_range_filter(deduplicated, config.start_date, config.end_date)
+    sanitized = range_sanitize(selected, config.max_wind_speed_mps, config.rated_power_mw)
     if stage:
         sanitized = stage_parquet(sanitized, "sanitized-readings")
     supplied = roster is not None
@@ -90,7 +100,8 @@ def clean_and_score(
         # Deduplication keeps every turbine, so without a date range the roster can
         # come from the staged readings instead of another pass over the raw lines.
         unfiltered = config.start_date is None and config.end_date is None
-        roster = entity_roster(sanitized if unfiltered else valid)
+        everything = valid if deduplicated is None else deduplicated
+        roster = entity_roster(sanitized if unfiltered else everything)
     # Deduplication keeps every date too, so the bounds come from the staged readings.
     start, end = resolve_date_bounds(sanitized, config.start_date, config.end_date)
     matched = grid_readings(sanitized, roster if supplied else None, start, end)

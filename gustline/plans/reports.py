@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from gustline.operators import audit, fleet, models
 from gustline.operators.ingest import typed_parse, valid_readings
 from gustline.operators.iterative import global_rank, iterative_peer_baseline
 from gustline.operators.requests import validate_run_requests
-from gustline.plans.job import clean_and_score
+from gustline.plans.job import clean_and_score, stored_readings
 from gustline.plans.stages import default_run, range_sanitize_query, raw_readings, valid_readings_query
 from gustline.tables import DELIVERIES, REGISTRY, RUN_REQUESTS, SITES, load, use_utc
 
@@ -148,13 +150,16 @@ def requested_run_anomalies_query(spark: SparkSession, folder: str) -> DataFrame
 
     Requests are validated by Spark before any reading is touched; only the accepted
     requests' parameters (a handful of scalars each) come back to the driver, which
-    plans one run per request and unions their anomalies into one result.
+    plans one run per request and unions their anomalies into one result. All runs
+    share one stored copy of the deduplicated readings.
     """
     use_utc(spark)
     checked = validate_run_requests(load(spark, folder, RUN_REQUESTS)).filter("is_valid")
     accepted = checked.select(
         "request_id", "run_max_wind_speed_mps", "run_rated_power_mw", "run_anomaly_threshold", "run_start_date", "run_end_date"
     ).orderBy("request_id").collect()
+    raw = raw_readings(spark, folder)
+    readings = stored_readings(raw) if accepted else None
     runs = []
     for req in accepted:
         config = RunConfig(
@@ -164,7 +169,7 @@ def requested_run_anomalies_query(spark: SparkSession, folder: str) -> DataFrame
             start_date=req["run_start_date"],
             end_date=req["run_end_date"],
         )
-        anomalies = default_run(spark, folder, config).anomalies
+        anomalies = clean_and_score(raw, config, deduplicated=readings).anomalies
         runs.append(
             anomalies.select(
                 F.lit(req["request_id"]).cast("long").alias("request_id"),
@@ -201,6 +206,28 @@ def next_day_power_forecast_query(spark: SparkSession, folder: str) -> DataFrame
     return models.next_day_forecast(site_hours)
 
 
+def forecast_backtest_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the next-day forecast per farm on the last day, which the history's run never sees."""
+    raw, registry = raw_readings(spark, folder), load(spark, folder, REGISTRY)
+    readings = stored_readings(raw)
+    full = clean_and_score(raw, deduplicated=readings)
+    before = full.end_date and full.end_date - timedelta(days=1)
+    history = clean_and_score(raw, RunConfig(end_date=before), deduplicated=readings)
+    return models.forecast_backtest(
+        models.site_hourly_power(history.cleaned, registry), models.site_hourly_power(full.cleaned, registry)
+    )
+
+
+def turbine_day_outliers_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each turbine's day that fits the fleet's daily power patterns worst."""
+    return models.most_unusual_days(default_run(spark, folder).cleaned)
+
+
+def model_underperformance_summary_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours far below the power expected of the turbine's model, and the energy lost, per turbine and day."""
+    return models.underperformance_by_day(power_curve_model_query(spark, folder))
+
+
 # Delivery cut-off of the restatement audit: what had landed by mid-April.
 RESTATEMENT_CUTOFF = "2025-04-15 00:00:00"
 

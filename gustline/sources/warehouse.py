@@ -57,13 +57,14 @@ class TableStore:
             folder = self.new_folder(table)
             self.spark.createDataFrame([], frame.schema).write.parquet(folder)
         self.folders[table] = folder
-        view = f"CREATE OR REPLACE VIEW {self.qualified(table)} AS SELECT * FROM parquet.`{folder}`"
+        definition = f"{self.qualified(table)} AS SELECT * FROM parquet.`{folder}`"
         try:
-            self.spark.sql(view)
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {definition}")
         except AnalysisException as error:
-            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":  # another run created it just now
                 raise
-            self.spark.sql(view)  # another run created it just now, so there is one to replace
+        # CREATE OR REPLACE drops the view for a moment, in which other runs and readers fail.
+        self.spark.sql(f"ALTER VIEW {definition}")
 
     def replace_partitions(self, frame: DataFrame, table: str) -> None:
         """Overwrite, in a table that this store has written, only the date partitions present in ``frame``."""
