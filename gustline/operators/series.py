@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.columns import (
@@ -32,6 +32,7 @@ from gustline.functions.columns import (
     on_the_hour,
     sin_deg,
 )
+from gustline.tables import stage_parquet
 
 CLEANED_COLUMNS = (
     "timestamp",
@@ -159,28 +160,55 @@ def day_slots(matched: DataFrame) -> DataFrame:
     )
 
 
-def _tier_aggregates(prefix: str, exact: bool) -> list[Column]:
-    median = lower_median if exact else approx_lower_median
-    return [
-        *(median(m).alias(f"{prefix}_{m}") for m in LINEAR_MEASURES),
-        F.avg(sin_deg("wind_direction")).alias(f"{prefix}_sin"),
-        F.avg(cos_deg("wind_direction")).alias(f"{prefix}_cos"),
-    ]
+def _direction_means(prefix: str) -> list[Column]:
+    return [F.avg(sin_deg("wind_direction")).alias(f"{prefix}_sin"), F.avg(cos_deg("wind_direction")).alias(f"{prefix}_cos")]
 
 
 def turbine_tier(matched: DataFrame) -> DataFrame:
     """Exact lower medians and mean sine / cosine per turbine (at most one value per hour)."""
-    return matched.groupBy("turbine_id").agg(*_tier_aggregates("turbine", exact=True))
+    medians = [lower_median(m).alias(f"turbine_{m}") for m in LINEAR_MEASURES]
+    return matched.groupBy("turbine_id").agg(*medians, *_direction_means("turbine"))
+
+
+def exact_fleet_medians(matched: DataFrame) -> DataFrame:
+    """One row with the exact lower median of each linear measure over all readings.
+
+    Equal values are counted first. The counts are dealt by value range and stored, so the
+    totals of the ranges tell which range holds the middle value, and only that range is
+    looked through: no task ever sees all values.
+    """
+    values = matched.select(F.inline(F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in LINEAR_MEASURES))))
+    counts = values.filter("value IS NOT NULL").groupBy("measure", "value").agg(F.count(F.lit(1)).alias("copies"))
+    ranges = int(matched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = counts.repartitionByRange(ranges, "measure", "value").withColumn("part", F.spark_partition_id())
+    dealt = stage_parquet(dealt, "fleet-values")
+
+    # One row per range and measure.
+    whole = Window.partitionBy("measure")
+    totals = dealt.groupBy("measure", "part").agg(F.sum("copies").alias("size"))
+    totals = totals.select(
+        "measure",
+        "part",
+        (F.sum("size").over(whole.orderBy("part")) - F.col("size")).alias("before"),
+        "size",
+        F.ceil(F.sum("size").over(whole) / 2).alias("middle"),
+    )
+    holding = totals.filter("before < middle AND middle <= before + size").drop("size")
+    running = F.col("before") + F.sum("copies").over(whole.orderBy("value"))
+    reached = dealt.join(holding, ["measure", "part"]).withColumn("reached", running).filter("reached >= middle")
+    return reached.agg(*(F.min(F.when(F.col("measure") == m, F.col("value"))).alias(f"fleet_{m}") for m in LINEAR_MEASURES))
 
 
 def fleet_tier(matched: DataFrame, exact_median: bool = False) -> DataFrame:
     """Fleet medians and mean sine / cosine: a global aggregate, always exactly one row.
 
-    By default the medians are ``percentile_approx`` sketches (accuracy 10,000, rank
-    error at most n/10,000) merged from one partial sketch per task. The exact form
-    uses ``percentile_disc``, whose buffer grows with the number of distinct values.
+    By default the medians are ``percentile_approx`` sketches, exact up to 10,000 values
+    and merged from one partial sketch per task.
     """
-    return matched.agg(*_tier_aggregates("fleet", exact=exact_median))
+    if exact_median:
+        return matched.agg(*_direction_means("fleet")).crossJoin(F.broadcast(exact_fleet_medians(matched)))
+    medians = [approx_lower_median(m).alias(f"fleet_{m}") for m in LINEAR_MEASURES]
+    return matched.agg(*medians, *_direction_means("fleet"))
 
 
 def tiered_statistics(

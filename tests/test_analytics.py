@@ -14,8 +14,8 @@ from gustline.operators.iterative import global_rank, iterative_peer_baseline
 from gustline.operators.requests import validate_run_requests
 from gustline.sources.csv import read_csv_stream
 from gustline.operators.ingest import typed_parse, valid_readings
-from gustline.streaming.landing import changelog, latest_per_key, run_until_drained
-from gustline.streaming.windows import as_windows, batch_daily_power_windows, daily_power_windows
+from gustline.streaming.landing import changelog, read_batches, run_until_drained
+from gustline.streaming.windows import best_copies, daily_power_windows
 
 DAY = dt.date(2025, 3, 1)
 
@@ -132,7 +132,7 @@ def test_request_rules_agree_with_the_run_config(spark, row):
     assert got["reason"] == expected and got["is_valid"] == (expected is None)
 
 
-def test_streaming_windows_equal_the_batch_windows(spark, tmp_path):
+def test_a_better_copy_in_a_later_batch_replaces_the_first(spark, tmp_path):
     # Made-up export files: the second file re-sends hours with more complete values.
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -144,11 +144,12 @@ def test_streaming_windows_equal_the_batch_windows(spark, tmp_path):
 
     def start():
         lines = read_csv_stream(spark, str(landing), files_per_batch=1)
-        return changelog(daily_power_windows(valid_readings(typed_parse(lines))), table, checkpoint)
+        return changelog(best_copies(valid_readings(typed_parse(lines))), table, checkpoint)
 
     run_until_drained(start())
     (landing / "b.csv").write_text(second)
     run_until_drained(start())
-    streamed = as_windows(latest_per_key(spark, table, ["turbine_id", "day"]))
-    batch = batch_daily_power_windows(valid_readings(typed_parse(spark.read.csv(str(landing), header=True).withColumn("source_file", F.col("_metadata.file_path")))))
-    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    rows = daily_power_windows(read_batches(spark, table)).collect()
+    found = {(r.turbine_id, str(r.window_start.date()), *r[3:]) for r in rows}
+    # 9 MW is impossible; at 01:00 both copies are complete and the first file wins.
+    assert found == {(1, "2025-03-01", 3, 2, 2.5, 3.0), (2, "2025-03-02", 1, 1, 1.0, 1.0)}
