@@ -66,13 +66,13 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, n_shingles, digest, bands, marks`` of each row; all but the size are null without words."""
+    """``row, doc_id, n_shingles, digest, bands, marks`` of each row; all but the size are null without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, donors = WordHashes(), _donors()
         for batch in batches:
             sizes, digests, bands, marks = [], [], [], []
-            for text in byte_texts(batch.column(1)):
+            for text in byte_texts(batch.column(2)):
                 shingles = shingle_set(hashes.of(text.lower().split()), shingle_words)
                 sizes.append(len(shingles))
                 digests.append(hashlib.md5(shingles.tobytes()).digest() if len(shingles) else None)
@@ -81,21 +81,22 @@ def signatures(documents: DataFrame, shingle_words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(1),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.array(bands, pa.list_(pa.int64())),
                     pa.array(marks, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "digest", "bands", "marks"],
+                ["row", "doc_id", "n_shingles", "digest", "bands", "marks"],
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, bands array<long>, marks array<long>"
+    return documents.select("row", F.col("doc_id").cast("long"), "text").mapInArrow(
+        sign, "row long, doc_id long, n_shingles long, digest binary, bands array<long>, marks array<long>"
     )
 
 
 def shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, shingles`` with the whole set of each row, as hashes."""
+    """``row, shingles`` with the whole set of each row, as hashes."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -105,10 +106,10 @@ def shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
                 for text in byte_texts(batch.column(1))
             ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"]
+                [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["row", "shingles"]
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(gather, "doc_id long, shingles array<long>")
+    return documents.select("row", "text").mapInArrow(gather, "row long, shingles array<long>")
 
 
 def _alike(n_left: str, n_right: str, percent: int):
@@ -132,18 +133,18 @@ def _may_reach(n_left: str, left: str, n_right: str, right: str, percent: int):
 def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough.
 
-    The ids wanted are written first: their size is known when the join with the texts
-    is planned, so the texts are only shuffled where the ids are too many to broadcast.
+    The rows wanted are written first: their size is known when the join with the texts
+    is planned, so the texts are only shuffled where they are too many to broadcast.
     """
     pairs = stage_parquet(pairs, "candidate-pairs")
     wanted = stage_parquet(
-        pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidate-ids"
+        pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct(), "candidate-rows"
     )
     sets = stage_parquet(
-        shingle_sets(documents.join(wanted, "doc_id", "left_semi"), shingle_words), "candidate-sets"
+        shingle_sets(documents.join(wanted, "row", "left_semi"), shingle_words), "candidate-sets"
     )
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
+    left = sets.select(F.col("row").alias("a"), F.col("shingles").alias("set_a"))
+    right = sets.select(F.col("row").alias("b"), F.col("shingles").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - F.col("common")
     return (
@@ -159,9 +160,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     """Group documents linked by word-shingle similarity of ``percent`` or more.
 
     Returns ``doc_id, n_shingles, component_id, kept`` for every row. The component is
-    the smallest ``doc_id`` reachable over links, and that document is kept.
+    the smallest ``doc_id`` reachable over links, and one row with it is kept.
 
-    Rows with equal sets are one class, and only its smallest document goes on. Bands
+    Rows with equal sets are one class, and only one of them goes on. Bands
     of the signature put classes into buckets. In each bucket all members are compared
     with the smallest one alone, so a bucket of n gives n - 1 pairs. Once the links
     found have joined classes into components, the members of a bucket that are still
@@ -170,34 +171,42 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     80 percent shares no bucket with a probability under one in ten million.
 
     A text that is null or has no words has an empty set and stays alone. A row
-    without ``doc_id`` is returned as not kept, its component being that of equal
-    texts or null. Rows that share a ``doc_id`` are one document. Other columns are ignored.
+    without ``doc_id`` is returned as not kept, its component being that of similar
+    texts or null. Rows are grouped by their texts alone, also where they share a ``doc_id``. Other columns are ignored.
     """
+    rows = stage_parquet(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-texts")
+    return _grouped_rows(rows, shingle_words, percent).select(
+        "doc_id", "n_shingles", "component_id", (F.col("first") & F.col("doc_id").isNotNull()).alias("kept")
+    )
+
+
+def _grouped_rows(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``row, doc_id, n_shingles, component_id, first`` of stored rows with a unique ``row``; each group has one ``first``."""
     signed = stage_parquet(signatures(documents, shingle_words), "signatures")
     members = (
-        signed.filter("digest IS NOT NULL AND doc_id IS NOT NULL")
+        signed.filter("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "marks")).alias("first"))
+        .agg(F.min(F.struct("row", "n_shingles", "bands", "marks")).alias("first"))
         .select("digest", "first.*")
     )
     members = stage_parquet(members, "equal-sets")
-    classes = members.select("digest", F.col("doc_id").alias("rep"))
-    rows = members.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    classes = members.select("digest", F.col("row").alias("rep"))
+    rows = members.select("row", "n_shingles", F.explode("bands").alias("bucket"))
     hubs = (
         rows.groupBy("bucket")
-        .agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"), F.max("doc_id").alias("last"))
-        .filter(F.col("hub.doc_id") < F.col("last"))
-        .select("bucket", F.col("hub.doc_id").alias("hub"), F.col("hub.n_shingles").alias("n_hub"))
+        .agg(F.min(F.struct("row", "n_shingles")).alias("hub"), F.max("row").alias("last"))
+        .filter(F.col("hub.row") < F.col("last"))
+        .select("bucket", F.col("hub.row").alias("hub"), F.col("hub.n_shingles").alias("n_hub"))
     )
     shared = stage_parquet(rows.join(hubs, "bucket"), "shared-buckets")
-    stars = shared.filter((F.col("doc_id") != F.col("hub")) & _alike("n_shingles", "n_hub", percent))
+    stars = shared.filter((F.col("row") != F.col("hub")) & _alike("n_shingles", "n_hub", percent))
     links = stage_parquet(
-        _confirmed(stars.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct(), documents, shingle_words, percent),
+        _confirmed(stars.select(F.col("row").alias("a"), F.col("hub").alias("b")).distinct(), documents, shingle_words, percent),
         "star-links",
     )
     found = connected_components(links, "a", "b")
-    placed = shared.join(found, shared.doc_id == found.node, "left").select(
-        "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
+    placed = shared.join(found, shared.row == found.node, "left").select(
+        "bucket", "row", "n_shingles", F.coalesce("component", "row").alias("component")
     )
     placed = stage_parquet(placed, "placed-buckets")
     mixed_buckets = (
@@ -206,10 +215,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         .filter("low < high")
         .select("bucket")
     )
-    rest = placed.join(mixed_buckets, "bucket", "left_semi").join(members.select("doc_id", "marks"), "doc_id")
+    rest = placed.join(mixed_buckets, "bucket", "left_semi").join(members.select("row", "marks"), "row")
     other = rest.select(
         "bucket",
-        F.col("doc_id").alias("b"),
+        F.col("row").alias("b"),
         F.col("n_shingles").alias("n_b"),
         F.col("component").alias("component_b"),
         F.col("marks").alias("marks_b"),
@@ -221,28 +230,35 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
             & _alike("n_shingles", "n_b", percent)
             & _may_reach("n_shingles", "marks", "n_b", "marks_b", percent)
         )
-        .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b"))
+        .select(F.greatest("row", "b").alias("a"), F.least("row", "b").alias("b"))
         .distinct()
-        .join(stars.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")), ["a", "b"], "left_anti")
+        .join(stars.select(F.col("row").alias("a"), F.col("hub").alias("b")), ["a", "b"], "left_anti")
     )
     more = _confirmed(across, documents, shingle_words, percent)
     groups = connected_components(links.union(more), "a", "b")
-    component = classes.join(groups, classes.rep == groups.node, "left").select(
-        "digest", F.coalesce("component", "rep").alias("component_id")
+    component = classes.join(groups, classes.rep == groups.node, "left").select("digest", F.coalesce("component", "rep").alias("component"))
+    placed = stage_parquet(
+        signed.join(component, "digest", "left").select("row", "doc_id", "n_shingles", F.coalesce("component", "row").alias("component")),
+        "grouped-rows",
     )
-    return signed.join(component, "digest", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(False)).alias("kept"),
+    # Rows without doc_id come last, so they stand for a group only where no other row can.
+    first = placed.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first"))
+    return placed.join(first, "component").select(
+        "row", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("first")
     )
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with only the smallest ``doc_id`` of each near-duplicate group left."""
-    groups = near_duplicate_groups(documents, shingle_words, percent)
-    dropped = stage_parquet(groups.filter("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct(), "near-copies")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    """The documents with exactly one row of each near-duplicate group left: one with the smallest ``doc_id``.
+
+    Rows are told apart by a number stored with them, so repeated, missing and shared ids are no obstacle.
+    """
+    numbered = stage_parquet(
+        documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents"
+    )
+    texts = numbered.select("row", "document.doc_id", "document.text")
+    dropped = stage_parquet(_grouped_rows(texts, shingle_words, percent).filter("NOT first").select("row"), "near-copies")
+    return numbered.join(dropped, "row", "left_anti").select("document.*")
 
 
 def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,6 +39,16 @@ def test_near_copies_form_one_group(odd):
     assert rows[4].kept and not rows[6].kept and not rows[None].kept
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows, rows without id, and an id on two texts, one of them a copy."""
+    a, b, c, d = (" ".join(words(i, 60)) for i in range(40, 44))
+    rows = [(1, a), (1, a), (2, a), (3, b), (4, a), (4, c), (None, d), (None, d), (None, b)]
+    documents = spark.createDataFrame(rows, "doc_id int, text string").withColumn("row", F.lit("own"))
+    kept = near_duplicates.keep_one_of_each_group(documents)
+    assert kept.columns == documents.columns
+    assert sorted(((r.doc_id or 0, r.text, r.row) for r in kept.collect())) == sorted([(1, a, "own"), (3, b, "own"), (4, c, "own"), (0, d, "own")])
+
+
 def test_no_link_is_lost_around_the_limit(spark):
     """A made-up family of texts whose likeness lies on both sides of 80 percent."""
     draw, base, texts = random.Random(5), words(2, 120), {}
