@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by a sparse suffix array."""
+"""Passages that repeat across documents, found by hashes of their runs of words."""
 
 from __future__ import annotations
 
@@ -13,21 +13,20 @@ from gustline.llm.text import WordHashes, byte_texts, gram_hashes
 from gustline.tables import load, stage_parquet
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Words of the run that selects a suffix.
+#: Words of an anchor, by which longer runs are first compared.
 GRAM = 16
 
 
 def anchors(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the runs of words that are smallest in some window.
+    """For each run of ``least`` words, the place and hash of the ``GRAM`` words in it that have the smallest hash.
 
-    Any ``least`` consecutive words hold a whole window, so two texts that share them
-    select the same position inside.
+    Two texts that share such a run select the same words inside.
     """
     grams = gram_hashes(words, GRAM)
     window = least - GRAM + 1
     if len(grams) < window:
         return np.empty(0, np.int64), grams[:0]
-    places = np.unique(np.lib.stride_tricks.sliding_window_view(grams, window).argmin(axis=1) + np.arange(len(grams) - window + 1))
+    places = np.lib.stride_tricks.sliding_window_view(grams, window).argmin(axis=1) + np.arange(len(grams) - window + 1)
     return places, grams[places]
 
 
@@ -39,99 +38,45 @@ def _anchor_rows(documents: DataFrame, least: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            found = [anchors(_hashes(text, known), least)[1].view(np.int64) for text in byte_texts(batch.column(1))]
+            found = [np.unique(anchors(_hashes(text, known), least)[1]).view(np.int64) for text in byte_texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "grams"])
 
     return documents.mapInArrow(find, "doc_id long, grams array<long>")
 
 
-def _suffixes(documents: DataFrame, least: int) -> DataFrame:
-    """One row for each anchor whose hash is among the document's ``shared`` ones.
+def _runs(documents: DataFrame, least: int) -> DataFrame:
+    """``doc_id, start, gram, run`` for each run of ``least`` words whose anchor is among the document's ``shared`` ones.
 
-    ``after`` and ``before`` hold two bytes for each word next to the anchor's run, outwards, as
-    far as a shared passage needs to reach.
+    ``gram`` and ``run`` are hashes of the anchor and of the whole run; together they stand for its words.
     """
-    reach = least - GRAM
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            columns = [[], [], [], [], []]
             for doc, text, shared in zip(batch.column(0), byte_texts(batch.column(1)), batch.column(2)):
                 words = _hashes(text, known)
-                short = (words >> np.uint64(48)).astype(">u2")
-                back = short[::-1]
-                places, grams = anchors(words, least)
-                chosen = np.isin(grams.view(np.int64), np.array(shared.as_py(), np.int64))
-                for place, gram in zip(places[chosen].tolist(), grams[chosen].view(np.int64).tolist()):
-                    start, end = len(words) - place, place + GRAM
-                    values = (gram, doc.as_py(), place, short[end : end + reach].tobytes(), back[start : start + reach].tobytes())
-                    for column, value in zip(columns, values):
-                        column.append(value)
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], ["gram", "doc_id", "place", "after", "before"]
-            )
-
-    return documents.mapInArrow(cut, "gram long, doc_id long, place int, after binary, before binary")
-
-
-def _common(left: bytes, right: bytes) -> int:
-    """How many words two contexts share from their start."""
-    size = min(len(left), len(right))
-    differing = int.from_bytes(left[:size], "big") ^ int.from_bytes(right[:size], "big")
-    return (8 * size - differing.bit_length()) // 16
-
-
-def _neighbours(least: int):
-    """Compare each suffix with the next one of another document; keep the ends of the partition."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, first = [], None
-        for batch in batches:
-            out = []
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                first = first or row
-                gram, doc, place, after, before = row
-                if waiting and waiting[-1][0] != gram:
-                    waiting = []
-                elif waiting and waiting[-1][1] != doc:
-                    for _, other, at, its_after, its_before in waiting:
-                        right, left = _common(after, its_after), _common(before, its_before)
-                        if left + GRAM + right >= least:
-                            out.append((doc, place - left, place + GRAM + right, other, None, None, None, None))
-                            out.append((other, at - left, at + GRAM + right, doc, None, None, None, None))
-                    waiting = []
-                waiting.append(row)
-            yield _found(out)
-        ends = {(r[1], r[2]): r for r in [first, *waiting] if r}.values()
-        yield _found([(doc, None, None, None, gram, place, after, before) for gram, doc, place, after, before in ends])
-
-    return compare
-
-
-FOUND = "doc_id long, start int, end int, other_id long, gram long, place int, after binary, before binary"
-_TYPES = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
-
-
-def _found(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * len(_TYPES)
-    names = [part.split()[0] for part in FOUND.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], names)
-
-
-def _matches(suffixes: DataFrame, order: list[str], least: int) -> DataFrame:
-    """Spans that neighbours in the sorted suffixes share.
-
-    Rows are dealt by range, so that a passage found in very many documents spreads over
-    partitions. The last suffixes of one partition and the first of the next are compared in a second, short pass.
+                grams = anchors(words, least)[1].view(np.int64)
+                starts = np.flatnonzero(np.isin(grams, shared.values.to_numpy()))
+                columns = [
+                    pa.array(np.full(len(starts), doc.as_py(), np.int64)),
+                    pa.array(starts.astype(np.int32)),
+                    pa.array(grams[starts]),
+                    pa.array(gram_hashes(words, least)[starts].view(np.int64)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "gram", "run"])
+
+    return documents.mapInArrow(cut, "doc_id long, start int, gram long, run long")
+
+
+def _matches(runs: DataFrame, least: int) -> DataFrame:
+    """``doc_id, start, end, other_id`` of each run that another document has too.
+
+    The shared runs are written before the join, so that Spark can split the places of a run found in very many documents.
     """
-    columns = ["gram", "doc_id", "place", "after", "before"]
-    parts = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = suffixes.select(columns).repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    found = stage_parquet(dealt.mapInArrow(_neighbours(least), FOUND), "suffix-matches")
-    ends = found.filter("gram IS NOT NULL").select(columns).repartition(1).sortWithinPartitions(*order)
-    return found.union(ends.mapInArrow(_neighbours(least), FOUND)).filter("other_id IS NOT NULL")
+    known = runs.groupBy("gram", "run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+    known = stage_parquet(known, "repeated-runs")
+    other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    return runs.join(known, ["gram", "run"]).select("doc_id", "start", (F.col("start") + least).alias("end"), other.alias("other_id"))
 
 
 def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
@@ -141,10 +86,9 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     end being exclusive. A stretch is made of repeats of ``least`` words or more that touch or
     overlap; ``other_id`` is one document that shares part of it.
 
-    Suffixes start where a run of 16 words has the smallest hash around, so any ``least`` words in
-    common have a suffix in common. Only runs seen more than once are kept. They are sorted
-    by what follows and again by what precedes, and neighbours are extended both ways: a
-    match covers half of the missing words on one side at least. Texts with equal words are
+    Each run of ``least`` words is known by the 16 words in it that have the smallest hash. Runs whose
+    16 words no other document selects are left out early. The others are grouped by a hash of all their
+    words, so every repeat is found, however often its words occur. Equal texts are
     represented by their smallest ``doc_id`` and repeat as a whole.
 
     A text that is null or shorter than ``least`` words repeats nothing, nor does a row without ``doc_id``.
@@ -163,11 +107,8 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     each = found.select("doc_id", F.explode("grams").alias("gram"))
     often = each.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     shared = each.join(often, "gram", "left_semi").groupBy("doc_id").agg(F.collect_set("gram").alias("shared"))
-    suffixes = stage_parquet(_suffixes(single.join(shared, "doc_id"), least), "suffixes")
-    spans = _matches(suffixes, ["gram", "after", "before"], least).union(
-        _matches(suffixes, ["gram", "before", "after"], least)
-    )
-    spans = spans.select("doc_id", "start", "end", "other_id").union(
+    runs = stage_parquet(_runs(single.join(shared, "doc_id"), least), "shared-runs")
+    spans = _matches(runs, least).union(
         texts.join(copies.filter("doc_id = rep"), "doc_id")
         .select("doc_id", F.lit(0), n_words.alias("end"), F.col("last").alias("other_id"))
         .filter(F.col("end") >= least)

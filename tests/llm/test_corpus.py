@@ -84,6 +84,25 @@ def test_repeated_passages_match_a_plain_search(spark, odd):
     assert {r.doc_id for r in repeats.repeated_passages(odd).collect()} == {4, 5, 6}
 
 
+def test_repeats_are_found_between_many_similar_quotes(spark):
+    """A shared passage, surrounded by shortened quotes that hold one side of it or the other."""
+    shared, texts = words(4, 60), {}
+    for i in range(40):
+        low, high = (0, 30 + i % 19) if i % 2 else (12 + i % 19, 60)
+        texts[i] = " ".join(words(100 + i, 40) + shared[low:high] + words(200 + i, 40))
+    texts[50] = " ".join(words(50, 40) + shared + words(51, 40))
+    texts[60] = " ".join(sum((words(60 + i, 40) + shared for i in range(5)), []))
+    split = {i: t.split() for i, t in texts.items()}
+    owners = {}
+    for i, text in split.items():
+        for k in range(len(text) - 49):
+            owners.setdefault(tuple(text[k : k + 50]), set()).add(i)
+    expected = {(i, w) for i, t in split.items() for k in range(len(t) - 49) if len(owners[tuple(t[k : k + 50])]) > 1 for w in range(k, k + 50)}
+    rows = repeats.repeated_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, w) for r in rows for w in range(r.start, r.end)} == expected
+    assert len([r for r in rows if r.doc_id == 60]) == 5
+
+
 def test_shards_stay_below_the_limit(spark, odd):
     texts = table(spark, {i: "é" * (i % 50) for i in range(400)})
     rows = sharding.with_shards(texts, 1000)
