@@ -16,18 +16,31 @@ from gustline.tables import load
 #: Rows of the embedding table, shared by all subwords, and the length of a row.
 BUCKETS, SIZE = 1 << 16, 8
 EDGES = b".,;:!?\"'()[]{}*#$%&|-_"
+#: Bytes of a marked word that count as one word, and of the longest subword inside.
+PIECE, GRAM = 66, 5
 
 
-def subwords(word: bytes) -> list[int]:
-    """Embedding rows of a word and of its character 3- to 5-grams, its ends being marked."""
-    marked = b"<" + word[:64] + b">"
-    grams = {marked} | {marked[i : i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)}
+def subwords(marked: bytes) -> list[int]:
+    """Embedding rows of a marked word, or a piece of one, and of its character 3- to 5-grams."""
+    grams = {marked} | {marked[i : i + n] for n in range(3, GRAM + 1) for i in range(len(marked) - n + 1)}
     return [xxhash.xxh32_intdigest(gram) % BUCKETS for gram in grams]
 
 
 def words_of(text: bytes) -> list[bytes]:
-    """White-space words in lower case without punctuation at their ends."""
-    return [word for word in (raw.strip(EDGES) for raw in text.lower().split()) if word]
+    """White-space words in lower case without punctuation at their ends, which are marked by ``<`` and ``>``.
+
+    A longer run without white space, as in Chinese or Thai, gives several words. They overlap, so
+    that every subword lies whole in one of them.
+    """
+    found = []
+    for raw in text.lower().split():
+        if word := raw.strip(EDGES):
+            marked = b"<" + word + b">"
+            if len(marked) <= PIECE:
+                found.append(marked)
+            else:
+                found += [marked[i : i + PIECE] for i in range(0, len(marked) - GRAM + 1, PIECE - GRAM + 1)]
+    return found
 
 
 class ToxicityModel(dict):

@@ -183,6 +183,16 @@ def test_toxic_stems_are_found_in_unseen_words():
     assert sum(right) >= 90 and 0 <= model.score(b"") <= 1
 
 
+def test_toxic_stems_are_found_late_in_long_runs():
+    """Made-up insults far behind the start of texts without white space."""
+    texts = [("_".join(words(100 + i, 60) + ([f"zwick{w}" for w in words(900 + i, 6)] if i % 2 else words(900 + i, 6)))).encode() for i in range(400)]
+    label = np.arange(400) % 2
+    model = toxicity.train(texts[:300], label[:300], 0.5)
+    assert sum((model.score(t) >= 0.5) == bool(y) for t, y in zip(texts[300:], label[300:])) >= 90
+    run = b"x" + bytes(range(97, 123)) * 9
+    assert {run[i : i + 5] for i in range(len(run) - 4)} <= {w[i : i + 5] for w in toxicity.words_of(run) for i in range(len(w) - 4)}
+
+
 def test_quality_accepts_prose_and_rejects_noise(spark, odd):
     texts = {i: (" " if i % 4 else "### ").join(words(i, 80)) for i in range(240)}
     documents = table(spark, texts)
