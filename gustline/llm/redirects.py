@@ -46,24 +46,56 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return F.coalesce(*named)
 
 
+def without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` segments carried out; ``..`` at the top stays there."""
+    parts = F.split(F.regexp_replace(path, "^/", ""), "/")
+    kept = F.aggregate(
+        parts,
+        F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done)
+        .otherwise(F.array_append(done, part)),
+    )
+    # A path that ends in dots names a folder.
+    folder = F.when(path.rlike(r"/\.\.?$") & (F.size(kept) > 0), "/").otherwise("")
+    return F.when(path.rlike(r"(^|/)\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(kept, "/"), folder)).otherwise(path)
+
+
+def resolved(base: Column, target: Column) -> Column:
+    """The address that ``target`` means on the page ``base``.
+
+    Null for targets that name no page, such as ``mailto:``, and for relative ones where ``base`` is no address.
+    """
+    site = F.regexp_extract(base, r"(?s)^[^:/?#]+://[^/?#]*", 0)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path_of(base), r"(?s)^.*/", 0), F.lit("")), F.lit("/"))
+    full = (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") | (site == ""), F.lit(None))
+        .when(target.startswith("//"), F.concat(F.regexp_extract(site, "^[^:]+:", 0), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path_of(base), target))
+        .when(target.startswith("#"), F.concat(F.regexp_extract(base, "(?s)^[^#]*", 0), target))
+        .otherwise(F.concat(site, folder, target))
+    )
+    return F.concat(F.regexp_extract(full, r"(?s)^[^:]+://[^/?#]*", 0), without_dots(path_of(full)), F.regexp_extract(full, r"(?s)[?#].*$", 0))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """``url, target`` for each canonical link and each refresh to another address in the pages' HTML."""
+    """``url, target`` for each canonical link and each refresh to another address in the pages' HTML.
+
+    Relative targets start from the page's ``<base>``, if it has one, else from its own address.
+    """
     tags = F.regexp_extract_all("html", F.lit(r"(?is)<(?:link|meta)\b[^>]*>"), F.lit(0))
-    tagged = pages.filter(F.col("html").rlike("(?i)canonical|http-equiv")).select("url", F.explode(tags).alias("tag"))
+    base = F.regexp_extract("html", r"""(?is)<base\b[^>]*?\bhref\s*=\s*["']?\s*([^"'\s>]+)""", 1)
+    tagged = pages.filter(F.col("html").rlike("(?i)canonical|http-equiv")).select("url", base.alias("base"), F.explode(tags).alias("tag"))
     href = F.regexp_extract("tag", r"""(?is)\bhref\s*=\s*["']?\s*([^"'\s>]+)""", 1)
     refresh = F.regexp_extract("tag", r"""(?is)\bcontent\s*=\s*["']?[\d.\s]*[;,]\s*url\s*=\s*["']?([^"'\s>]+)""", 1)
     target = F.when(F.col("tag").rlike(r"""(?i)\brel\s*=\s*["']?canonical\b"""), href).when(
         F.col("tag").rlike(r"""(?i)\bhttp-equiv\s*=\s*["']?refresh\b"""), refresh
     )
-    found = tagged.select("url", F.replace(target, F.lit("&amp;"), F.lit("&")).alias("target")).filter("target <> ''")
-    scheme = F.regexp_extract("url", r"(?s)^(.*?)://", 1)
-    return found.select(
-        "url",
-        F.when(F.col("target").contains("://"), F.col("target"))
-        .when(F.col("target").startswith("//"), F.concat(scheme, F.lit(":"), "target"))
-        .when(F.col("target").startswith("/"), F.concat(scheme, F.lit("://"), host_of(F.col("url")), "target"))
-        .alias("target"),
-    ).filter("target IS NOT NULL")
+    found = tagged.select("url", "base", F.replace(target, F.lit("&amp;"), F.lit("&")).alias("target")).filter("target <> ''")
+    start = F.when(F.col("base") == "", F.col("url")).otherwise(F.coalesce(resolved(F.col("url"), F.col("base")), "url"))
+    return found.withColumn("base", start).select("url", resolved(F.col("base"), F.col("target")).alias("target")).filter("target IS NOT NULL")
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: list[UrlRule]) -> DataFrame:

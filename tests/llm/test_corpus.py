@@ -146,6 +146,28 @@ def test_url_decisions_reach_aliases(spark):
     assert (judged[1].host, judged[1].path, judged[3].host) == ("a.org", "/x", "")
 
 
+def test_relative_links_are_resolved(spark):
+    url = "http://H.org/a/b/page.html?x=1#top"
+    expected = {
+        "article.html": "http://H.org/a/b/article.html", "../x": "http://H.org/a/x", "../../../x": "http://H.org/x", "./": "http://H.org/a/b/",
+        "..": "http://H.org/a/", "?id=3": "http://H.org/a/b/page.html?id=3", "/q/./r/../s?t=..": "http://H.org/q/s?t=..", "//i.org/y": "http://i.org/y",
+        "out?to=http://z.org/": "http://H.org/a/b/out?to=http://z.org/", "https://j.org": "https://j.org", "mailto:me": None, "a..b/.c": "http://H.org/a/b/a..b/.c",
+    }
+    rows = spark.createDataFrame([(url, t) for t in expected] + [("http://k.org", "x"), ("no address", "/x")], "url string, target string")
+    found = {(r.url, r.target): r.full for r in rows.withColumn("full", redirects.resolved(F.col("url"), F.col("target"))).collect()}
+    assert found == {(url, t): full for t, full in expected.items()} | {("http://k.org", "x"): "http://k.org/x", ("no address", "/x"): None}
+
+
+def test_url_decisions_reach_aliases_over_relative_links(spark):
+    rows = [
+        (1, "http://example.com/en/a/old.html", '<link rel="canonical" href="../../new.html">'),
+        (2, "http://example.org/b/", '<base href="//example.com/en/a/"><meta http-equiv="refresh" content="0; url=old.html">'),
+    ]
+    frame = spark.createDataFrame(rows, "page_id int, url string, html string")
+    judged = redirects.judge_urls(frame, redirects.page_links(frame), [redirects.UrlRule("block", "example.com", "/new")]).collect()
+    assert {r.page_id: r.verdict for r in judged} == {1: "block", 2: "block"}
+
+
 PAGE = """<body class="with-sidebar"><header>Site</header><div class="cookie-notice">We use cookies</div><div id="wrap">
 <div class="text"><h1>{0} title</h1><p>First&nbsp; text of {0} &amp; more<br>here<ul><li>one {0}<li>two {0}</ul><p>Read our terms</div>
 <div class="sidebar"><p>Popular {0}</div></div><section id="comments"><p>nice {0}</section><form>{0}</form></body>"""
