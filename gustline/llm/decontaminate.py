@@ -72,7 +72,8 @@ class WindowIndex:
         return len(words), np.flatnonzero(inside[1:] != inside[:-1]).tolist(), items
 
 
-def _scanned(documents: DataFrame, index: WindowIndex) -> DataFrame:
+def _scanned(documents: DataFrame, index: WindowIndex, key: str = "doc_id") -> DataFrame:
+    """``key, n_words, edges, items`` of each row."""
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,11 +86,11 @@ def _scanned(documents: DataFrame, index: WindowIndex) -> DataFrame:
                     pa.array([x[1] for x in found], pa.list_(pa.int32())),
                     pa.array([sorted(x[2]) for x in found], pa.list_(pa.string())),
                 ],
-                ["doc_id", "n_words", "edges", "items"],
+                [key, "n_words", "edges", "items"],
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        scan, "doc_id long, n_words long, edges array<int>, items array<string>"
+    return documents.select(F.col(key).cast("long"), "text").mapInArrow(
+        scan, f"{key} long, n_words long, edges array<int>, items array<string>"
     )
 
 
@@ -122,25 +123,29 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     )
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
+    if blocks > 1:
+        # Each scan reads the rows anew, so what tells them apart is stored with them.
+        rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+        documents = stage_parquet(rows, "numbered-documents")
     scans = []
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct().collect()
-        scans.append(_scanned(documents, WindowIndex([(r.item, bytes(r.text)) for r in part], window)))
+        scans.append(_scanned(documents, WindowIndex([(r.item, bytes(r.text)) for r in part], window), "row" if blocks > 1 else "doc_id"))
     if blocks == 1:
         lengths = F.aggregate(
             F.transform("edges", lambda x, i: F.when(i % 2 == 1, x).otherwise(-x)), F.lit(0), lambda a, b: a + b
         )
         found = scans[0].select("doc_id", "n_words", lengths.cast("long").alias("n_hit"), "items")
     else:
-        found = _merged(scans)
+        found = documents.select("row", "doc_id").join(_merged(scans), "row").drop("row")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 
 
 def _merged(scans: list[DataFrame]) -> DataFrame:
-    """One row for each document from the scans of several blocks; only hits are shuffled twice."""
+    """One result for each ``row`` from the scans of several blocks."""
     parts = stage_parquet(_union(scans), "benchmark-scans")
     covered = F.udf(lambda spans: _covered([np.array(s) for s in spans]), "long")
-    return parts.groupBy("doc_id").agg(
+    return parts.groupBy("row").agg(
         F.max("n_words").alias("n_words"),
         covered(F.collect_list(F.when(F.size("edges") > 0, F.col("edges")))).alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),

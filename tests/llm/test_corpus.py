@@ -76,6 +76,17 @@ def test_benchmark_windows_are_found_word_by_word(spark, odd):
     assert decontaminate.without_contaminated(odd, benchmark.limit(0)).count() == odd.count()
 
 
+def test_hits_belong_to_rows_not_ids(spark):
+    """Repeated rows, rows without id and an id on two texts give a result each, in one scan or several."""
+    items = [" ".join(words(i, 13)) for i in (70, 71, 72)]
+    rows = [(1, items[0]), (1, items[0]), (None, items[1]), (None, "none"), (2, items[1]), (2, f"{items[2]} more")]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    expected = sorted([(1, 13, 13, "0"), (1, 13, 13, "0"), (0, 13, 13, "1"), (0, 1, 0, ""), (2, 13, 13, "1"), (2, 14, 13, "2")])
+    for block in (16_000_000, 40):
+        found = decontaminate.benchmark_hits(spark.createDataFrame(rows, "doc_id int, text string"), benchmark, block_bytes=block).collect()
+        assert sorted((r.doc_id or 0, r.n_words, r.n_hit, ",".join(r["items"])) for r in found) == expected
+
+
 def test_repeated_passages_match_a_plain_search(spark, odd):
     shared = words(4, 60)
     texts = {i: " ".join(words(10 + i, 80) + (shared if i < 3 else shared[:49]) + words(30 + i, 70)) for i in range(5)}
