@@ -6,6 +6,8 @@ the rest gives back the digests of the paragraphs that differ.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,42 @@ PASSES = 9
 #: Parts by which a sketch grows at each retry; a part has its own cells.
 GROWTH = 8
 PARAGRAPH_END = r"[\r\n]+|(?<=[.!?])[ \t]+"
+#: Scripts written without spaces: South-East Asian ones, then Chinese, Japanese and their neighbours.
+UNSPACED = r"\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u2E80-\uD7FF\uF900-\uFAFF\uFF00-\uFFEF\x{20000}-\x{3FFFF}"
+#: A word with the white space around it. Characters count alone in unspaced scripts and in runs of over 32.
+WORD = rf"\s*+(?:[^\s{UNSPACED}]{{1,32}}+(?![^\s{UNSPACED}])|\S)|\s++"
+#: A paragraph is cut where the hash of the last four words is a multiple of ``CUT``, and after ``LONGEST`` words without such a place.
+CUT, LONGEST = 16, 32
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once even where ``use`` needs it for each item of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _stretches(paragraph: Column) -> Column:
+    """Hashes of a paragraph's stretches. Where it is cut depends on the words there, so an edit moves few cuts."""
+
+    def hashed(words: Column) -> Column:
+        last = F.size(words)
+        here = lambda i: F.xxhash64(*[F.get(words, i - back) for back in (4, 3, 2, 1)])
+        ends = F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | (F.pmod(here(i), F.lit(CUT)) == 0))
+        return _with(ends, lambda ends: F.flatten(F.transform(ends, lambda end, k: cut(words, F.coalesce(F.get(ends, k - 1), F.lit(0)), end))))
+
+    def cut(words: Column, start: Column, end: Column) -> Column:
+        starts = F.sequence(start, end - 1, F.lit(LONGEST))
+        return F.transform(starts, lambda at: F.xxhash64(F.array_join(F.slice(words, at + 1, F.least(F.lit(LONGEST), end - at)), "")))
+
+    return _with(F.regexp_extract_all(paragraph, F.lit(WORD), F.lit(0)), hashed)
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit hashes of a text's paragraphs, which end with a line or a sentence. Null is empty."""
+    """Distinct 64-bit hashes of a text's paragraphs, which end with a line or a sentence. Null is empty.
+
+    Long paragraphs give several hashes, each of ``LONGEST`` words at most, so that an edit leaves the others as they are.
+    """
     parts = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: p != "")
-    return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
+    return F.array_distinct(F.flatten(F.transform(parts, _stretches)))
 
 
 def _places(digest: Column, parts: int) -> list[Column]:

@@ -202,6 +202,16 @@ def test_fingerprints_give_back_the_differing_paragraphs(spark):
     assert found == {i: both for i, both in expected.items() if both != (set(), set())}
 
 
+def test_an_edit_in_a_long_paragraph_leaves_most_digests(spark):
+    """Texts without a sentence end: spaced, unspaced Chinese characters drawn at random, and one long run."""
+    draw = random.Random(8)
+    spaced, chinese, run = " ".join(words(80, 600)), "".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(900)), "".join(words(81, 300))
+    rows = [(i, t, t[:100] + " edit " + t[110:]) for i, t in enumerate((spaced, chinese, run))]
+    frame = spark.createDataFrame(rows, "doc_id int, a string, b string").select(*[fingerprints.paragraph_digests(F.col(c)).alias(c) for c in "ab"])
+    for own, other in frame.collect():
+        assert len(own) >= 15 and len(set(own) & set(other)) >= 0.8 * len(own)
+
+
 def test_toxic_stems_are_found_in_unseen_words():
     """Made-up insults: words that start with a stem that clean texts never hold."""
     texts, label = [], []
