@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.operators.scoring import classify, z_score
+from gustline.operators.scoring import score_against_peers
 
 THRESHOLD_CANDIDATES = (1.5, 2.0, 2.5, 3.0)
 
@@ -82,25 +82,13 @@ def wind_rose(cleaned: DataFrame, registry: DataFrame, sectors: int = 12) -> Dat
 
 def site_peer_zscore(summary: DataFrame, registry: DataFrame, threshold: float = 2.0) -> DataFrame:
     """Score registered turbine-days against the same farm's registered turbines that day."""
-    joined = with_registry(summary, registry, "site_code").select(
-        "measurement_date", "turbine_id", "site_code", "avg_power_output_mw"
-    )
-    peers = joined.groupBy("site_code", "measurement_date").agg(
-        F.avg("avg_power_output_mw").alias("site_avg_mw"),
-        F.stddev_samp("avg_power_output_mw").alias("site_stddev_mw"),
-    )
-    scored = joined.join(peers, ["site_code", "measurement_date"], "left")
-    z = z_score(F.col("avg_power_output_mw"), F.col("site_avg_mw"), F.col("site_stddev_mw"))
-    is_anomaly, _ = classify(z, threshold)
-    return scored.select(
-        "measurement_date",
-        "turbine_id",
-        "site_code",
-        "avg_power_output_mw",
-        "site_avg_mw",
-        "site_stddev_mw",
-        z.alias("z"),
-        is_anomaly.alias("is_anomaly"),
+    placed = with_registry(summary, registry, "site_code").select("measurement_date", "turbine_id", "site_code", "avg_power_output_mw")
+    return score_against_peers(placed, ("site_code", "measurement_date"), threshold).select(
+        *("measurement_date", "turbine_id", "site_code", "avg_power_output_mw"),
+        F.col("fleet_avg_power_output_mw").alias("site_avg_mw"),
+        F.col("fleet_stddev_power_output_mw").alias("site_stddev_mw"),
+        F.col("anomaly_z_score").alias("z"),
+        "is_anomaly",
     )
 
 

@@ -68,13 +68,15 @@ def range_sanitize(
     readings: DataFrame,
     max_wind_speed: float | Column = DEFAULT_MAX_WIND_SPEED_MPS,
     rated_power: float | Column = DEFAULT_RATED_POWER_MW,
+    *kept: str,
 ) -> DataFrame:
     """NULL impossible values, keep every row, and flag each present-but-unusable measure.
 
     Limits may be literals (fleet-wide) or columns (per turbine, after a join with
-    the asset register). Drops the ``raw_*`` audit columns.
+    the asset register). Drops the ``raw_*`` audit columns and others that aren't ``kept``.
     """
     return readings.select(
+        *kept,
         "timestamp",
         "turbine_id",
         *(F.when(in_range(m, max_wind_speed, rated_power), F.col(m)).alias(m) for m in MEASURES),

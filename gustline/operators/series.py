@@ -146,13 +146,13 @@ def grid_readings(
     return out
 
 
-def day_slots(matched: DataFrame) -> DataFrame:
+def day_slots(matched: DataFrame, *run: str) -> DataFrame:
     """One row per turbine-day with its readings as ``slots`` and the day-tier statistics.
 
     ``slots`` holds at most 24 structs (one per hour), because readings are
     deduplicated per turbine and hour and are on the hour.
     """
-    return matched.groupBy("turbine_id", F.to_date("timestamp").alias("measurement_date")).agg(
+    return matched.groupBy(*run, "turbine_id", F.to_date("timestamp").alias("measurement_date")).agg(
         F.collect_list(F.struct(F.hour("timestamp").alias("hour"), *SLOT_FIELDS)).alias("slots"),
         *(lower_median(m).alias(f"day_{m}") for m in LINEAR_MEASURES),
         F.avg(sin_deg("wind_direction")).alias("day_sin"),
@@ -164,10 +164,10 @@ def _direction_means(prefix: str) -> list[Column]:
     return [F.avg(sin_deg("wind_direction")).alias(f"{prefix}_sin"), F.avg(cos_deg("wind_direction")).alias(f"{prefix}_cos")]
 
 
-def turbine_tier(matched: DataFrame) -> DataFrame:
+def turbine_tier(matched: DataFrame, *run: str) -> DataFrame:
     """Exact lower medians and mean sine / cosine per turbine (at most one value per hour)."""
     medians = [lower_median(m).alias(f"turbine_{m}") for m in LINEAR_MEASURES]
-    return matched.groupBy("turbine_id").agg(*medians, *_direction_means("turbine"))
+    return matched.groupBy(*run, "turbine_id").agg(*medians, *_direction_means("turbine"))
 
 
 def exact_fleet_medians(matched: DataFrame) -> DataFrame:
@@ -199,8 +199,8 @@ def exact_fleet_medians(matched: DataFrame) -> DataFrame:
     return reached.agg(*(F.min(F.when(F.col("measure") == m, F.col("value"))).alias(f"fleet_{m}") for m in LINEAR_MEASURES))
 
 
-def fleet_tier(matched: DataFrame, exact_median: bool = False) -> DataFrame:
-    """Fleet medians and mean sine / cosine: a global aggregate, always exactly one row.
+def fleet_tier(matched: DataFrame, *run: str, exact_median: bool = False) -> DataFrame:
+    """Fleet medians and mean sine / cosine: one row, or one for each ``run``.
 
     By default the medians are ``percentile_approx`` sketches, exact up to 10,000 values
     and merged from one partial sketch per task.
@@ -208,7 +208,7 @@ def fleet_tier(matched: DataFrame, exact_median: bool = False) -> DataFrame:
     if exact_median:
         return matched.agg(*_direction_means("fleet")).crossJoin(F.broadcast(exact_fleet_medians(matched)))
     medians = [approx_lower_median(m).alias(f"fleet_{m}") for m in LINEAR_MEASURES]
-    return matched.agg(*medians, *_direction_means("fleet"))
+    return matched.groupBy(*run).agg(*medians, *_direction_means("fleet"))
 
 
 def tiered_statistics(
@@ -220,7 +220,7 @@ def tiered_statistics(
     construction, so broadcasting it is safe at any scale.
     """
     per_turbine = roster.select("turbine_id").join(turbine_tier(matched), "turbine_id", "left")
-    with_fleet = per_turbine.crossJoin(F.broadcast(fleet_tier(matched, exact_fleet)))
+    with_fleet = per_turbine.crossJoin(F.broadcast(fleet_tier(matched, exact_median=exact_fleet)))
     days = with_fleet.select("*", F.explode(_dates(start, end)).alias("measurement_date"))
     return days.join(day_slots(matched), ["turbine_id", "measurement_date"], "left")
 
@@ -234,7 +234,7 @@ def _fallback(name: str) -> Column:
     return F.coalesce(*(F.col(f"{t}_{name}") for t in ("day", "turbine", "fleet")))
 
 
-def _expand_hours(stats: DataFrame, impute: bool) -> DataFrame:
+def _expand_hours(stats: DataFrame, impute: bool, *run: str) -> DataFrame:
     """Generate the 24 slots of each turbine-day and fill them from its readings or fallbacks."""
     hours = F.sequence(F.lit(0), F.lit(23))
     per_hour = F.transform(
@@ -245,9 +245,10 @@ def _expand_hours(stats: DataFrame, impute: bool) -> DataFrame:
         ),
     )
     fills = [_fallback(m).alias(f"_fill_{m}") for m in MEASURES] if impute else []
-    exploded = stats.select("turbine_id", "measurement_date", F.inline(per_hour), *fills)
+    exploded = stats.select(*run, "turbine_id", "measurement_date", F.inline(per_hour), *fills)
     gap = F.col("r").isNull()
     columns: list[Column] = [
+        *(F.col(c) for c in run),
         _slot_time(F.col("measurement_date"), F.col("hour")).alias("timestamp"),
         F.col("measurement_date"),
         F.col("turbine_id"),
@@ -288,6 +289,18 @@ def impute_hourly(
     return _expand_hours(stats, impute=True)
 
 
+def impute_runs(matched: DataFrame, turbines: DataFrame, run: str) -> DataFrame:
+    """The cleaned series of several runs in one plan, told apart by the column ``run``.
+
+    ``turbines`` lists every turbine of each run with the run's ``start_date`` and ``end_date``; ``matched``
+    holds each run's own readings. A run whose start is NULL or after its end has no hours.
+    """
+    dates = F.when(F.col("start_date") <= F.col("end_date"), F.sequence("start_date", "end_date"))
+    per_turbine = turbines.join(turbine_tier(matched, run), [run, "turbine_id"], "left").join(fleet_tier(matched, run), run, "left")
+    days = per_turbine.select("*", F.explode(dates).alias("measurement_date"))
+    return _expand_hours(days.join(day_slots(matched, run), [run, "turbine_id", "measurement_date"], "left"), True, run)
+
+
 def tier_table(matched: DataFrame, roster: DataFrame, start: date | None, end: date | None, exact_fleet: bool = False) -> DataFrame:
     """The three tiers as rows: ``tier``, ``turbine_id``, ``measurement_date`` and statistics.
 
@@ -307,7 +320,7 @@ def tier_table(matched: DataFrame, roster: DataFrame, start: date | None, end: d
     day_stats = day_slots(matched).drop("slots")
     grid_days = turbine_days(roster, start, end).join(day_stats, ["turbine_id", "measurement_date"], "left")
     turbines = roster.select("turbine_id").join(turbine_tier(matched), "turbine_id", "left")
-    fleet = fleet_tier(matched, exact_fleet)
+    fleet = fleet_tier(matched, exact_median=exact_fleet)
     null_int, null_date = F.lit(None).cast("int"), F.lit(None).cast("date")
     return (
         shape(grid_days, "turbine_day", "day", F.col("turbine_id"), F.col("measurement_date"))

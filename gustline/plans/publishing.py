@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.config import DEFAULT_DATABASE, RunConfig
 from gustline.operators.ingest import RAW_FIELDS
+from gustline.operators.scoring import SCORED_COLUMNS
 from gustline.plans.job import clean_and_score
 from gustline.plans.stages import APRIL_END, APRIL_START, default_run, raw_readings
 from gustline.sources.warehouse import SCORED_TABLE, TableStore, publish_results
@@ -28,4 +29,4 @@ def partition_replace_run(spark: SparkSession, folder: str, database: str = DEFA
     publish_results(store, clean_and_score(readings_as_raw(spark, folder), RunConfig()))
     limited = default_run(spark, folder, RunConfig(start_date=APRIL_START, end_date=APRIL_END))
     store.replace_partitions(limited.scored, SCORED_TABLE)
-    return store.table(SCORED_TABLE)
+    return store.table(SCORED_TABLE).select(*SCORED_COLUMNS)

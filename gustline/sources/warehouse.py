@@ -1,9 +1,10 @@
 """Publishing results as Parquet tables in a database of the session catalog.
 
-Every write goes to a new folder of its own, and a view of the table's name then points to it. Runs that
-overlap never touch each other's files, readers see a whole table at any time, and what a stopped
-run left behind is never read. Partitioned tables are rebalanced by date before writing, so each date
-gets a few files of the advisory size rather than one file per task and date.
+Every write goes to a new folder of its own, and the catalog's table is then replaced by one that lies
+there. Runs that overlap never touch each other's files, queries already running finish on the files they
+began with, and what a stopped run left behind is never read. Only the names change hands: no file
+of an earlier run is deleted. Partitioned tables are rebalanced by date before writing, so each
+date gets a few files of the advisory size rather than one file per task and date.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gustline.config import DEFAULT_DATABASE, check_identifier
 from gustline.operators.scoring import anomalies_only
@@ -32,7 +34,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
         self.spark = spark
         self.database = check_identifier(database, "database")
-        self.folders: dict[str, str] = {}
+        self.written: dict[str, DataFrame] = {}
 
     def qualified(self, table: str) -> str:
         return f"{self.database}.{check_identifier(table, 'table')}"
@@ -44,40 +46,65 @@ class TableStore:
     def new_folder(self, table: str) -> str:
         """A folder that no other run writes to."""
         root = self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
-        return f"{root}/{check_identifier(table, 'table')}/{uuid.uuid4().hex}"
+        return f"{root}/_runs/{check_identifier(table, 'table')}/{uuid.uuid4().hex}"
 
     def replace(self, frame: DataFrame, table: str, partitioned: bool = True) -> None:
         """Replace the whole table, partitioned by date when asked and possible."""
         by_date = partitioned and PARTITION_COLUMN in frame.columns
-        writer = (frame.hint("rebalance", PARTITION_COLUMN) if by_date else frame).write
         folder = self.new_folder(table)
-        (writer.partitionBy(PARTITION_COLUMN) if by_date else writer).parquet(folder)
-        if by_date and self.spark.read.schema(frame.schema).parquet(folder).isEmpty():
-            # Without rows there are no partitions to tell the columns; one empty file does.
-            folder = self.new_folder(table)
-            self.spark.createDataFrame([], frame.schema).write.parquet(folder)
-        self.folders[table] = folder
-        definition = f"{self.qualified(table)} AS SELECT * FROM parquet.`{folder}`"
-        try:
-            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {definition}")
-        except AnalysisException as error:
-            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":  # another run created it just now
-                raise
-        # CREATE OR REPLACE drops the view for a moment, in which other runs and readers fail.
-        self.spark.sql(f"ALTER VIEW {definition}")
+        write_parquet(frame, folder, by_date)
+        self.point(table, folder, frame.schema, by_date)
+
+    def point(self, table: str, folder: str, schema: StructType, by_date: bool) -> None:
+        """Make ``table`` the Parquet files in ``folder``, in place of what had that name.
+
+        The new table is completed under a name of its own and then renamed, so no reader sees it
+        half done. The old one only leaves the catalog, except a managed table, whose files would go with
+        it: it stays as ``<table>_before_<id>`` for its owner to drop.
+        """
+        run = uuid.uuid4().hex
+        fresh, name = self.qualified(f"{table}_{run}"), self.qualified(table)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        partitions = f"PARTITIONED BY ({PARTITION_COLUMN})" if by_date else ""
+        self.spark.sql(f"CREATE TABLE {fresh} ({columns}) USING parquet {partitions} LOCATION '{folder}'")
+        if by_date:
+            self.spark.sql(f"ALTER TABLE {fresh} RECOVER PARTITIONS")
+        while True:  # another run may take the name between the two steps
+            try:
+                if self.spark.catalog.tableExists(name):
+                    kind = self.spark.catalog.getTable(name).tableType
+                    if kind == "MANAGED":
+                        self.spark.sql(f"ALTER TABLE {name} RENAME TO {self.qualified(f'{table}_before_{run}')}")
+                    else:
+                        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {name}")
+                self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
+                break
+            except AnalysisException as error:
+                taken = error.getCondition() == "TABLE_OR_VIEW_ALREADY_EXISTS"
+                gone = error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND" and self.spark.catalog.tableExists(fresh)
+                if not (taken or gone):
+                    raise
+        self.written[table] = self.spark.read.schema(schema).parquet(folder)
 
     def replace_partitions(self, frame: DataFrame, table: str) -> None:
-        """Overwrite, in a table that this store has written, only the date partitions present in ``frame``."""
-        columns = self.table(table).columns
-        rows = frame.select(*columns).hint("rebalance", PARTITION_COLUMN)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PARTITION_COLUMN).parquet(self.folders[table])
+        """Restate the dates that ``frame`` holds in a published table; all other dates stay as they are.
+
+        The new rows go to a new folder too, and the table's partitions of these dates then point there.
+        """
+        name, folder = self.qualified(table), self.new_folder(table)
+        schema = self.spark.table(name).schema
+        write_parquet(frame.select(schema.names), folder, by_date=True)
+        dates = self.spark.read.schema(schema).parquet(folder).select(PARTITION_COLUMN).distinct().collect()
+        for (day,) in dates:
+            spec, location = f"PARTITION ({PARTITION_COLUMN} = DATE'{day}')", f"LOCATION '{folder}/{PARTITION_COLUMN}={day}'"
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} {location}")
+            self.spark.sql(f"ALTER TABLE {name} {spec} SET {location}")
+        self.spark.catalog.refreshTable(name)
+        self.written.pop(table, None)
 
     def table(self, table: str) -> DataFrame:
         """The table as this store wrote it, else as the catalog has it."""
-        if table in self.folders:
-            return self.spark.read.parquet(self.folders[table])
-        return self.spark.table(self.qualified(table))
+        return self.written[table] if table in self.written else self.spark.table(self.qualified(table))
 
     def row_counts(self, tables: tuple[str, ...] = PUBLISHED_TABLES) -> DataFrame:
         """``(table_name, rows)`` counted by reading each table back."""
@@ -91,6 +118,13 @@ class TableStore:
         return out
 
 
+def write_parquet(frame: DataFrame, folder: str, by_date: bool) -> None:
+    if by_date:
+        frame.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(folder)
+    else:
+        frame.write.parquet(folder)
+
+
 def publish_results(store: TableStore, run: JobResult) -> DataFrame:
     """Write the four tables of a run and return their row counts read back."""
     store.initialise()

@@ -15,7 +15,7 @@ from gustline.operators.models import underperforming_hours
 from gustline.operators.scoring import score_against_fleet
 from gustline.plans.job import clean_and_score
 from gustline.plans.stages import run_report
-from gustline.sources.warehouse import SCORED_TABLE, TableStore, publish_results
+from gustline.sources.warehouse import PUBLISHED_TABLES, SCORED_TABLE, TableStore, publish_results
 
 RAW = "timestamp string, turbine_id string, wind_speed string, wind_direction string, power_output string, source_file string"
 
@@ -104,6 +104,31 @@ def test_restating_one_date_keeps_the_others(spark):
     assert days == {"2024-06-01": 3, "2024-06-02": 1, "2024-06-03": 3}
 
 
+def test_published_tables_are_real_ones(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS replaced")
+    spark.range(3).write.saveAsTable("replaced.turbine_daily_summary")
+    spark.sql("CREATE VIEW replaced.rejected_records AS SELECT 1 AS old")
+    run = clean_and_score(spark.createDataFrame(fleet(days=3), RAW))
+    for _ in range(2):
+        publish_results(TableStore(spark, "replaced"), run)
+    tables = {t.name: t.tableType for t in spark.catalog.listTables("replaced") if "_before_" not in t.name}
+    assert tables == dict.fromkeys(PUBLISHED_TABLES, "EXTERNAL")
+    for name, days in ((PUBLISHED_TABLES[0], 3), (PUBLISHED_TABLES[1], 3), (PUBLISHED_TABLES[2], 0)):
+        assert spark.sql(f"SHOW PARTITIONS replaced.{name}").count() == days
+    assert [spark.table(f"replaced.{name}").count() for name in PUBLISHED_TABLES] == [216, 9, 0, 0]
+    # The files of the managed table that had the name are still there.
+    assert [spark.table(f"replaced.{t.name}").count() for t in spark.catalog.listTables("replaced") if "_before_" in t.name] == [3]
+
+
+def test_another_session_restates_a_date_and_adds_one(spark):
+    publish_results(TableStore(spark, "daily"), clean_and_score(spark.createDataFrame(fleet(days=2), RAW)))
+    later = spark.newSession()
+    part = clean_and_score(later.createDataFrame(fleet(days=3, turbines=2), RAW), RunConfig(start_date="2024-06-02"))
+    TableStore(later, "daily").replace_partitions(part.scored, SCORED_TABLE)
+    days = {r.measurement_date.day: r["count"] for r in spark.table("daily.turbine_daily_summary").groupBy("measurement_date").count().collect()}
+    assert days == {1: 3, 2: 2, 3: 2}
+
+
 @pytest.mark.parametrize("wrong", [{"rated_power_mw": 0.0}, {"start_date": "June"}, {"start_date": "2024-06-03", "end_date": "2024-06-02"}])
 def test_impossible_limits_are_refused(wrong):
     with pytest.raises(ValueError):
