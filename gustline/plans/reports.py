@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from gustline.config import RunConfig
 from gustline.functions.columns import on_the_hour
-from gustline.operators import audit, fleet, models
+from gustline.operators import accuracy, audit, fleet, models, outages
 from gustline.operators.ingest import typed_parse, valid_readings
+from gustline.operators.quality import registry_sanitize
 from gustline.operators.iterative import global_rank, iterative_peer_baseline
 from gustline.operators.requests import validate_run_requests
 from gustline.plans.job import clean_and_score, stored_readings
 from gustline.plans.stages import default_run, range_sanitize_query, raw_readings, valid_readings_query
-from gustline.tables import DELIVERIES, REGISTRY, RUN_REQUESTS, SITES, load, use_utc
+from gustline.tables import DELIVERIES, REGISTRY, RUN_REQUESTS, SITES, load
 
 
 def site_daily_energy_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,51 +146,6 @@ def validate_run_requests_query(spark: SparkSession, folder: str) -> DataFrame:
     return validate_run_requests(load(spark, folder, RUN_REQUESTS)).select("request_id", "is_valid", "reason")
 
 
-def requested_run_anomalies_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The anomalies of one run per accepted request, with that request's parameters.
-
-    Requests are validated by Spark before any reading is touched; only the accepted
-    requests' parameters (a handful of scalars each) come back to the driver, which
-    plans one run per request and unions their anomalies into one result. All runs
-    share one stored copy of the deduplicated readings.
-    """
-    use_utc(spark)
-    checked = validate_run_requests(load(spark, folder, RUN_REQUESTS)).filter("is_valid")
-    accepted = checked.select(
-        "request_id", "run_max_wind_speed_mps", "run_rated_power_mw", "run_anomaly_threshold", "run_start_date", "run_end_date"
-    ).orderBy("request_id").collect()
-    raw = raw_readings(spark, folder)
-    readings = stored_readings(raw) if accepted else None
-    runs = []
-    for req in accepted:
-        config = RunConfig(
-            max_wind_speed_mps=req["run_max_wind_speed_mps"],
-            rated_power_mw=req["run_rated_power_mw"],
-            anomaly_threshold=req["run_anomaly_threshold"],
-            start_date=req["run_start_date"],
-            end_date=req["run_end_date"],
-        )
-        anomalies = clean_and_score(raw, config, deduplicated=readings).anomalies
-        runs.append(
-            anomalies.select(
-                F.lit(req["request_id"]).cast("long").alias("request_id"),
-                "measurement_date",
-                "turbine_id",
-                "avg_power_output_mw",
-                "anomaly_z_score",
-                "anomaly_direction",
-            )
-        )
-    if not runs:
-        return spark.createDataFrame(
-            [], "request_id bigint, measurement_date date, turbine_id int, avg_power_output_mw double, anomaly_z_score double, anomaly_direction string"
-        )
-    out = runs[0]
-    for frame in runs[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
 def power_curve_model_query(spark: SparkSession, folder: str) -> DataFrame:
     """Observed hours against their model's learned power curve, with underperformance flags."""
     return models.underperforming_hours(default_run(spark, folder).cleaned, load(spark, folder, REGISTRY))
@@ -228,6 +184,30 @@ def model_underperformance_summary_query(spark: SparkSession, folder: str) -> Da
     return models.underperformance_by_day(power_curve_model_query(spark, folder))
 
 
+def imputation_error_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How far imputed values would miss, by measure and length of the gap."""
+    return accuracy.imputation_errors(default_run(spark, folder).matched)
+
+
+def sensor_calibration_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Anemometers that read high or low and turned wind vanes, per turbine and month."""
+    return accuracy.sensor_calibration(default_run(spark, folder).matched, load(spark, folder, REGISTRY))
+
+
+def outage_last_readings_query(spark: SparkSession, folder: str) -> DataFrame:
+    """What each turbine measured last before each of its outages."""
+    raw = raw_readings(spark, folder)
+    readings = stored_readings(raw)
+    gaps = audit.gap_episodes(clean_and_score(raw, deduplicated=readings).cleaned)
+    return outages.last_readings_before(gaps, registry_sanitize(readings, load(spark, folder, REGISTRY)))
+
+
+def farm_joint_outages_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of a farm's turbines were down at once, per day."""
+    run = default_run(spark, folder)
+    return outages.joint_outages(audit.gap_episodes(run.cleaned), run.roster, load(spark, folder, REGISTRY), run.start_date, run.end_date)
+
+
 # Delivery cut-off of the restatement audit: what had landed by mid-April.
 RESTATEMENT_CUTOFF = "2025-04-15 00:00:00"
 

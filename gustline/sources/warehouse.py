@@ -54,6 +54,7 @@ class TableStore:
         folder = self.new_folder(table)
         write_parquet(frame, folder, by_date)
         self.point(table, folder, frame.schema, by_date)
+        self.written[table] = self.spark.read.schema(frame.schema).parquet(folder)
 
     def point(self, table: str, folder: str, schema: StructType, by_date: bool) -> None:
         """Make ``table`` the Parquet files in ``folder``, in place of what had that name.
@@ -84,7 +85,6 @@ class TableStore:
                 gone = error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND" and self.spark.catalog.tableExists(fresh)
                 if not (taken or gone):
                     raise
-        self.written[table] = self.spark.read.schema(schema).parquet(folder)
 
     def replace_partitions(self, frame: DataFrame, table: str) -> None:
         """Restate the dates that ``frame`` holds in a published table; all other dates stay as they are.

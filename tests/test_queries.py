@@ -6,12 +6,12 @@ import datetime as dt
 
 import pytest
 
-from gustline.plans import reports, stages
+from gustline.plans import reports, requested, stages
 
 RAW = "timestamp string, turbine_id string, wind_speed string, wind_direction string, power_output string, source_file string"
 REGISTRY = "turbine_id bigint, site_code string, gateway_id bigint, model string, rated_power_mw double, max_wind_speed_mps double"
 REQUESTS = (
-    "request_id bigint, start_date string, end_date string, max_wind_speed_mps double,"
+    "request_id bigint, submitted_at timestamp, start_date string, end_date string, max_wind_speed_mps double,"
     " rated_power_mw double, anomaly_threshold double, database_name string"
 )
 
@@ -34,9 +34,9 @@ def folder(spark, tmp_path_factory) -> str:
     sites = [("EAST", "Asia/Tokyo"), ("WEST", None)]
     logged = [(f"day{day}.csv", 1, "EAST", dt.datetime(2025, month, 2), 1) for day, month in ((1, 4), (2, 4), (3, 5))]
     requests = [
-        (1, None, None, None, None, 0.9, None),
-        (2, "2024-06-03", "2024-06-03", None, None, 0.5, None),
-        (3, "2024-06-03", "2024-06-01", None, None, 0.5, None),
+        (1, dt.datetime(2024, 7, 1), None, None, None, None, 0.9, None),
+        (2, dt.datetime(2024, 7, 2), "2024-06-03", "2024-06-03", None, None, 0.5, None),
+        (3, dt.datetime(2024, 7, 3), "2024-06-03", "2024-06-01", None, None, 0.5, None),
     ]
     for name, rows, schema in (
         ("turbine_readings", readings, RAW),
@@ -73,12 +73,38 @@ def test_files_after_the_cut_off_restate_their_days(spark, folder):
 
 
 def test_each_request_gets_the_anomalies_of_its_own_run(spark, folder):
-    rows = reports.requested_run_anomalies_query(spark, folder).collect()
+    rows = requested.requested_run_anomalies_query(spark, folder).collect()
     found = {(r.request_id, r.measurement_date.day, r.turbine_id) for r in rows}
     # Daily averages are 1, 2 and 3 MW, on the last day 1, 2 and 1.5: the outer two score -1 and 1.
     assert found == {(1, day, t) for day in (1, 2, 3) for t in ((1, 3) if day < 3 else (1, 2))} | {(2, 3, 1), (2, 3, 2)}
 
 
+def test_each_database_keeps_its_latest_accepted_run(spark, folder):
+    at = lambda day: dt.datetime(2024, 7, day)
+    requests = [
+        (1, at(2), None, None, None, None, None, "Trial_A"),
+        (2, at(3), "2024-06-03", "2024-06-04", None, None, 0.5, "trial_a"),
+        (3, at(4), None, None, -1.0, None, None, "trial_a"),
+        (4, at(2), None, "2024-06-01", None, 2.5, 0.5, "trial_b"),
+        (5, at(1), None, None, None, None, None, "trial_b"),
+        (6, at(1), "2025-01-01", None, None, None, None, "trial_c"),
+        (7, at(1), None, None, None, None, None, "trial-d"),
+    ]
+    raw = spark.read.parquet(f"{folder}/turbine_readings.parquet")
+    raw = raw.union(raw.limit(1).selectExpr("'never'", "turbine_id", "wind_speed", "wind_direction", "power_output", "source_file"))
+    for _ in range(2):
+        found = requested.publish_runs(raw, spark.createDataFrame(requests, REQUESTS)).collect()
+    # Request 2 covers a day without readings: medians of 1, 2 and 0 MW fill it. Request 4 takes the 3 MW
+    # of turbine 3 as impossible, so the fleet's median of 1 MW stands in.
+    assert {(r.database_name, r.request_id): [q.rows for q in found if q.database_name == r.database_name] for r in found} == {
+        ("trial_a", 2): [144, 6, 4, 1],
+        ("trial_b", 4): [72, 3, 3, 1],
+        ("trial_c", 6): [0, 0, 0, 1],
+    }
+    scored = {r.turbine_id: (r.avg_power_output_mw, r.anomaly_direction) for r in spark.table("trial_b.turbine_daily_summary").collect()}
+    assert scored == {1: (1.0, "LOW"), 2: (2.0, "HIGH"), 3: (1.0, "LOW")}
+
+
 def test_the_backtest_scores_the_day_its_history_lacks(spark, folder):
     rows = {r.site_code: (r.test_date.day, r.forecast_mae_mw, r.persistence_mae_mw) for r in reports.forecast_backtest_query(spark, folder).collect()}
     assert rows == {"EAST": (3, 0.0, 0.0), "WEST": (3, 1.5, 1.5)}
