@@ -193,3 +193,21 @@ def monthly_availability(cleaned: DataFrame) -> DataFrame:
         "observed_hours",
         (F.col("observed_hours") / F.col("expected_hours")).alias("availability"),
     )
+
+
+def default_id_energy(valid: DataFrame, deliveries: DataFrame, default_id: int = 1) -> DataFrame:
+    """Energy per farm and day of the controllers that still report under the factory-default id.
+
+    The hourly series merges them into one turbine. Here every different line of an hour counts, as
+    it came from another controller; copies, within a file or in one sent again, count once. Equal lines are
+    combined in each task before the shuffle, so the id's many rows don't meet in one place.
+    The farm is that of the file's delivery; lines of unlogged files have none.
+    """
+    lines = valid.filter((F.col("turbine_id") == default_id) & on_the_hour(F.col("timestamp")))
+    lines = lines.filter(F.col("power_output").between(0, DEFAULT_RATED_POWER_MW))
+    farms = deliveries.groupBy("source_file").agg(F.min("site_code").alias("site_code"))
+    different = lines.join(farms, "source_file", "left").select("site_code", "timestamp", *MEASURES).distinct()
+    hours = different.groupBy("site_code", "timestamp").agg(F.count("*").alias("lines"), F.sum("power_output").alias("power"))
+    return hours.groupBy("site_code", F.to_date("timestamp").alias("measurement_date")).agg(
+        F.sum("lines").alias("readings"), F.max("lines").alias("controllers"), F.sum("power").alias("energy_mwh")
+    )

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from gustline.config import RunConfig
 from gustline.functions.columns import on_the_hour
-from gustline.operators import accuracy, audit, fleet, models, outages
+from gustline.operators import accuracy, audit, fleet, models, outages, performance
 from gustline.operators.ingest import typed_parse, valid_readings
 from gustline.operators.quality import registry_sanitize
 from gustline.operators.iterative import global_rank, iterative_peer_baseline
 from gustline.operators.requests import validate_run_requests
 from gustline.plans.job import clean_and_score, stored_readings
-from gustline.plans.stages import default_run, range_sanitize_query, raw_readings, valid_readings_query
+from gustline.plans.stages import default_run, range_sanitize_query, raw_readings, registry_limits_sanitize_query, valid_readings_query
 from gustline.tables import DELIVERIES, REGISTRY, RUN_REQUESTS, SITES, load
 
 
@@ -208,6 +208,26 @@ def farm_joint_outages_query(spark: SparkSession, folder: str) -> DataFrame:
     return outages.joint_outages(audit.gap_episodes(run.cleaned), run.roster, load(spark, folder, REGISTRY), run.start_date, run.end_date)
 
 
+def lost_energy_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly energy per farm: produced, lost by weak turbines, and lost by silent ones."""
+    raw, registry = raw_readings(spark, folder), load(spark, folder, REGISTRY)
+    readings = stored_readings(raw)
+    silent = clean_and_score(raw, deduplicated=readings).cleaned.filter("is_gap_filled")
+    return performance.lost_energy(performance.observed_hours(registry_sanitize(readings, registry), registry), silent, registry)
+
+
+def performance_shifts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of days between lasting changes in a turbine's output at a given wind."""
+    registry = load(spark, folder, REGISTRY)
+    hours = performance.observed_hours(registry_limits_sanitize_query(spark, folder), registry)
+    return performance.performance_shifts(performance.daily_performance(hours))
+
+
+def default_id_energy_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy reported under the factory-default turbine id, per farm and day."""
+    return audit.default_id_energy(valid_readings_query(spark, folder), load(spark, folder, DELIVERIES))
+
+
 # Delivery cut-off of the restatement audit: what had landed by mid-April.
 RESTATEMENT_CUTOFF = "2025-04-15 00:00:00"
 

@@ -56,33 +56,47 @@ class TableStore:
         self.point(table, folder, frame.schema, by_date)
         self.written[table] = self.spark.read.schema(frame.schema).parquet(folder)
 
-    def point(self, table: str, folder: str, schema: StructType, by_date: bool) -> None:
-        """Make ``table`` the Parquet files in ``folder``, in place of what had that name.
+    def replace_bucketed(self, frame: DataFrame, table: str, key: str, buckets: int) -> None:
+        """Replace the whole table by one that keeps rows with the same ``key`` together.
 
-        The new table is completed under a name of its own and then renamed, so no reader sees it
-        half done. The old one only leaves the catalog, except a managed table, whose files would go with
-        it: it stays as ``<table>_before_<id>`` for its owner to drop.
+        Tables with the same number of buckets are joined and grouped by that key without a shuffle.
+        Rows are dealt out before writing, so each bucket is one file.
         """
-        run = uuid.uuid4().hex
-        fresh, name = self.qualified(f"{table}_{run}"), self.qualified(table)
+        fresh = f"{table}_{uuid.uuid4().hex}"
+        writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.format("parquet").option("path", self.new_folder(table)).saveAsTable(self.qualified(fresh))
+        self._rename(fresh, table)
+
+    def point(self, table: str, folder: str, schema: StructType, by_date: bool) -> None:
+        """Make ``table`` the Parquet files in ``folder``, in place of what had that name."""
+        fresh = f"{table}_{uuid.uuid4().hex}"
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         partitions = f"PARTITIONED BY ({PARTITION_COLUMN})" if by_date else ""
-        self.spark.sql(f"CREATE TABLE {fresh} ({columns}) USING parquet {partitions} LOCATION '{folder}'")
+        self.spark.sql(f"CREATE TABLE {self.qualified(fresh)} ({columns}) USING parquet {partitions} LOCATION '{folder}'")
         if by_date:
-            self.spark.sql(f"ALTER TABLE {fresh} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {self.qualified(fresh)} RECOVER PARTITIONS")
+        self._rename(fresh, table)
+
+    def _rename(self, fresh: str, table: str) -> None:
+        """Give a complete new table its name, so that no reader ever sees it half done.
+
+        The table that had the name only leaves the catalog, except a managed one, whose files would go with
+        it: that stays as ``<table>_before_<id>`` for its owner to drop.
+        """
+        new, name, catalog = self.qualified(fresh), self.qualified(table), self.spark.catalog
         while True:  # another run may take the name between the two steps
             try:
-                if self.spark.catalog.tableExists(name):
-                    kind = self.spark.catalog.getTable(name).tableType
+                if catalog.tableExists(name):
+                    kind = catalog.getTable(name).tableType
                     if kind == "MANAGED":
-                        self.spark.sql(f"ALTER TABLE {name} RENAME TO {self.qualified(f'{table}_before_{run}')}")
+                        self.spark.sql(f"ALTER TABLE {name} RENAME TO {self.qualified(f'{table}_before_{uuid.uuid4().hex}')}")
                     else:
                         self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {name}")
-                self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
-                break
+                self.spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+                return
             except AnalysisException as error:
                 taken = error.getCondition() == "TABLE_OR_VIEW_ALREADY_EXISTS"
-                gone = error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND" and self.spark.catalog.tableExists(fresh)
+                gone = error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND" and catalog.tableExists(new)
                 if not (taken or gone):
                     raise
 
