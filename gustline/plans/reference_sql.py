@@ -363,3 +363,53 @@ SITE_PEER_ZSCORE_SQL = with_run(
     "stddev_samp(s.avg_power_output_mw) OVER (PARTITION BY r.site_code, s.measurement_date) AS site_stddev_mw "
     "FROM summary s JOIN turbine_registry r ON CAST(s.turbine_id AS BIGINT) = r.turbine_id))"
 )
+
+DEFAULT_ID_ENERGY_SQL = with_run("""
+SELECT site_code, measurement_date, CAST(sum(lines) AS BIGINT) AS readings, max(lines) AS controllers, sum(power) AS energy_mwh FROM (
+  SELECT site_code, CAST(timestamp AS DATE) AS measurement_date, count(*) AS lines, sum(power_output) AS power FROM (
+    SELECT DISTINCT site_code, timestamp, wind_speed + 0.0 AS wind_speed, wind_direction + 0.0 AS wind_direction, power_output + 0.0 AS power_output
+    FROM valid LEFT JOIN (SELECT source_file, min(site_code) AS site_code FROM file_deliveries GROUP BY source_file) USING (source_file)
+    WHERE turbine_id = 1 AND date_trunc('hour', timestamp) = timestamp AND power_output BETWEEN 0 AND 5
+  ) GROUP BY site_code, timestamp
+) GROUP BY site_code, measurement_date
+""")
+
+# Readings within each registered turbine's own limits, and the power expected of its model at that wind.
+_OBSERVED = """,
+registered AS (
+  SELECT turbine_id, site_code, upper(regexp_replace(model, '[ -]', '', 'g')) AS model_key, rated_power_mw, max_wind_speed_mps
+  FROM turbine_registry
+),
+limited AS (
+  SELECT d.turbine_id, timestamp, site_code, model_key,
+    CASE WHEN wind_speed >= 0 AND wind_speed <= coalesce(max_wind_speed_mps, 60) THEN wind_speed END AS wind_speed,
+    CASE WHEN wind_direction >= 0 AND wind_direction < 360 THEN wind_direction END AS wind_direction,
+    CASE WHEN power_output >= 0 AND power_output <= coalesce(rated_power_mw, 5) THEN power_output END AS power_output
+  FROM deduped d LEFT JOIN registered r ON d.turbine_id = r.turbine_id
+),
+observed AS (
+  SELECT *, floor(wind_speed / 0.5) * 0.5 AS bin_start FROM limited
+  WHERE site_code IS NOT NULL AND date_trunc('hour', timestamp) = timestamp AND wind_speed IS NOT NULL AND power_output IS NOT NULL
+),
+curve AS (SELECT model_key, bin_start, quantile_disc(power_output, 0.5) AS expected FROM observed GROUP BY model_key, bin_start)
+"""
+LOST_ENERGY_SQL = with_run(
+    _OBSERVED
+    + """,
+wind AS (SELECT site_code, timestamp, quantile_disc(wind_speed, 0.5) AS wind_speed FROM observed GROUP BY site_code, timestamp),
+entries AS (
+  SELECT site_code, timestamp, power_output AS produced,
+    CASE WHEN expected >= 0.5 AND power_output < expected / 2 THEN expected - power_output END AS shortfall, 0 AS silent, 0 AS unknown, NULL AS missed
+  FROM observed JOIN curve USING (model_key, bin_start)
+  UNION ALL
+  SELECT r.site_code, g.timestamp, NULL, NULL, 1, CAST(expected IS NULL AS INT), expected
+  FROM gap_filled g JOIN registered r ON g.turbine_id = r.turbine_id
+  LEFT JOIN wind w ON r.site_code = w.site_code AND g.timestamp = w.timestamp
+  LEFT JOIN curve c ON r.model_key = c.model_key AND floor(w.wind_speed / 0.5) * 0.5 = c.bin_start
+  WHERE g.is_gap_filled
+)
+SELECT site_code, CAST(date_trunc('month', timestamp) AS DATE) AS month, coalesce(sum(produced), 0) AS produced_mwh, coalesce(sum(shortfall), 0) AS shortfall_mwh,
+  CAST(sum(silent) AS BIGINT) AS silent_hours, CAST(sum(unknown) AS BIGINT) AS unknown_hours, coalesce(sum(missed), 0) AS silent_mwh
+FROM entries GROUP BY 1, 2
+"""
+)

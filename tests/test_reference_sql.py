@@ -40,6 +40,8 @@ CASES = {
     "file_quality_report": (reports.file_quality_report_query, R.FILE_QUALITY_REPORT_SQL),
     "anomaly_streaks": (reports.anomaly_streaks_query, R.ANOMALY_STREAKS_SQL),
     "key_collisions": (reports.key_collisions_query, R.KEY_COLLISIONS_SQL),
+    "default_id_energy": (reports.default_id_energy_query, R.DEFAULT_ID_ENERGY_SQL),
+    "lost_energy": (reports.lost_energy_report_query, R.LOST_ENERGY_SQL),
     "site_peer_zscore": (reports.site_peer_zscore_query, R.SITE_PEER_ZSCORE_SQL),
 }
 
