@@ -12,6 +12,7 @@ from gustline.plans.job import clean_and_score
 from gustline.sources.csv import read_csv_readings, read_csv_stream
 from gustline.streaming.landing import changelog, delivery_counts, delivery_lines, read_batches, run_until_drained
 from gustline.streaming.restate import clean_and_score_stream
+from gustline.streaming.sessions import follow_deliveries, gateway_sessions
 from compare import assert_same_rows
 
 HEADER = "timestamp,turbine_id,wind_speed,wind_direction,power_output\n"
@@ -63,3 +64,30 @@ def test_repeated_delivery_lines_count_once_over_batches(spark, tmp_path):
 def test_exact_fleet_medians(spark, speeds, median):
     readings = spark.createDataFrame([(s, 1.0) for s in speeds], "wind_speed double, power_output double")
     assert tuple(exact_fleet_medians(readings).first()) == (median, 1.0 if speeds else None)
+
+
+LOG = "source_file string, gateway_id bigint, site_code string, delivered_at timestamp, attempt int"
+
+
+def test_spells_of_contact_close_and_late_lines_reopen_them(spark, tmp_path):
+    """Made-up delivery log in three parts; the last one joins two spells that had closed long before."""
+    at = lambda hours, micros=0: dt.datetime(2024, 6, 1) + dt.timedelta(hours=hours, microseconds=micros)
+    parts = [
+        [("a", 1, at(0), 1), ("b", 1, at(36), 1), ("b", 1, at(36), 1), ("b", 1, at(36), 2), ("c", 1, at(72, 1), 1), ("x", 2, None, 1)],
+        [("d", 1, at(110), 1), ("z", 2, at(500), 2)],
+        [("e", 1, at(37), 1), (None, 2, at(501), 1), ("q", 3, at(600), None)],
+    ]
+    log, table, progress = (str(tmp_path / name) for name in ("log", "spells", "progress"))
+    found, states = [], []
+    for number, part in enumerate(parts):
+        rows = [(name, gateway, "A", when, attempt) for name, gateway, when, attempt in part]
+        spark.createDataFrame(rows, LOG).coalesce(1).write.parquet(f"{log}/part={number}")
+        run_until_drained(follow_deliveries(spark.readStream.schema(LOG).parquet(f"{log}/*/"), table, progress))
+        found.append({(r.gateway_id, r.session_start, r.session_end): (r.files, r.resent) for r in gateway_sessions(spark, table).collect()})
+        states.append(sorted(r.state for r in spark.read.parquet(f"{table}/batch_id={number}").collect()))
+    first, second = {(1, at(0), at(36)): (2, 1)}, {(2, at(500), at(500)): (1, 1)}
+    assert found[0] == first | {(1, at(72, 1), at(72, 1)): (1, 0)}
+    assert found[1] == first | {(1, at(72, 1), at(72, 1)): (1, 0), (1, at(110), at(110)): (1, 0)} | second
+    assert found[2] == {(1, at(0), at(72, 1)): (4, 1), (1, at(110), at(110)): (1, 0), (2, at(500), at(501)): (1, 1), (3, at(600), at(600)): (1, 0)}
+    # What the next batch has to read shrinks to the spells that may still grow.
+    assert states == [["open", "open"], ["closed", "closed", "closed", "open"], ["late", "open", "open"]]
