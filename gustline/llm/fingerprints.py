@@ -8,17 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gustline.tables import stage_parquet
-
 #: Each digest goes to one cell in each of three rows of a sketch.
 ROWS, WIDTH = 3, 8
-#: Passes over the rows of cells before a sketch counts as too small.
-PASSES = 9
-#: Parts by which a sketch grows at each retry; a part has its own cells.
-GROWTH = 8
+#: Passes over the cells before a sketch counts as too small.
+PASSES = 12
+#: Digests of both versions for each sketch at the first retry, and retries after which an error is raised.
+SHARE, ATTEMPTS = 16, 20
 PARAGRAPH_END = r"[\r\n]+|(?<=[.!?])[ \t]+"
 #: Scripts written without spaces: South-East Asian ones, then Chinese, Japanese and their neighbours.
 UNSPACED = r"\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u2E80-\uD7FF\uF900-\uFAFF\uFF00-\uFFEF\x{20000}-\x{3FFFF}"
@@ -58,95 +56,123 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(parts, _stretches)))
 
 
-def _places(digest: Column, parts: int) -> list[Column]:
-    """The cells of a digest, one in each row. Sketches of another size place it anew."""
-    spread = F.xxhash64(digest, F.lit(parts))
-    return [F.shiftright(spread, 16 * row).bitwiseAND(F.lit(WIDTH - 1)) + row * WIDTH for row in range(ROWS)]
+def _signed(digests: Column, sign: int) -> Column:
+    empty = F.array().cast("array<long>")
+    return F.transform(F.coalesce(digests, empty), lambda d: F.struct(d.alias("digest"), F.lit(sign).cast("long").alias("n")))
 
 
-def _summed(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Add up cells; those that come out empty are left out."""
-    total = cells.groupBy(*keys).agg(
-        F.sum("n").alias("n"), F.expr("bit_xor(digest)").alias("digest"), F.expr("bit_xor(mark)").alias("mark")
-    )
-    return total.filter("n <> 0 OR digest <> 0 OR mark <> 0")
+def _placed(items: Column, salt: Column) -> Column:
+    """Each item with the hash of its digest and a bit for its cell in each of the ``ROWS`` rows. Another salt places it anew."""
 
+    def place(item: Column) -> Column:
+        spread = F.xxhash64(item["digest"], salt)
+        cell = lambda row: F.shiftright(spread, 16 * row).bitwiseAND(F.lit(WIDTH - 1)).cast("int") + row * WIDTH
+        bits = [F.call_function("shiftleft", F.lit(1), cell(row)) for row in range(ROWS)]
+        return F.struct(item["digest"].alias("digest"), item["n"].alias("n"), F.xxhash64(item["digest"]).alias("mark"), sum(bits[1:], bits[0]).alias("cells"))
 
-def _sketched(digests: DataFrame, keys: list[str], parts: int = 1) -> DataFrame:
-    """Cells of ``keys, digest, n`` rows: count, exclusive or of the digests, and of their own hashes."""
-    marked = digests.withColumn("mark", F.xxhash64("digest"))
-    return _summed(marked.select(*keys, "n", "digest", "mark", F.explode(F.array(*_places(F.col("digest"), parts))).alias("cell")), [*keys, "cell"])
+    return F.transform(items, place)
 
 
-def fingerprints(documents: DataFrame, keys: list[str], digests: str) -> DataFrame:
-    """``keys, fingerprint``: each document's sketch as hexadecimal text, cell by cell with its count first.
+def _added(cells: Column, items: Column, times: int) -> Column:
+    """Cells after ``times`` each of the placed items: counts add up, digests and their hashes by exclusive or."""
+    entry = lambda n, digest, mark: F.struct(n.alias("n"), digest.alias("digest"), mark.alias("mark"))
+    return F.transform(
+        cells,
+        lambda cell, i: F.aggregate(
+            F.filter(items, lambda item: F.getbit(item["cells"], i) == 1),
+            cell,
+            lambda c, item: entry(c["n"] + item["n"] * times, c["digest"].bitwiseXOR(item["digest"]), c["mark"].bitwiseXOR(item["mark"])),
+        ),
+    )
 
-    Equal texts have equal fingerprints. A document without paragraphs has no row.
-    """
-    # Dealt out by key once, all sums below stay in place.
-    dealt = documents.select(*keys, F.col(digests).alias("digests")).repartition(*keys)
-    cells = _sketched(dealt.select(*keys, F.explode("digests").alias("digest"), F.lit(1).cast("long").alias("n")), keys)
-    shown = F.concat(F.lpad(F.hex("cell"), 2, "0"), F.lpad(F.hex("n"), 4, "0"), F.lpad(F.hex("digest"), 16, "0"))
-    return cells.groupBy(*keys).agg(F.concat_ws("", F.array_sort(F.collect_list(shown))).alias("fingerprint"))
+
+def _empty_cells() -> Column:
+    zero = F.lit(0).cast("long")
+    return F.array_repeat(F.struct(zero.alias("n"), zero.alias("digest"), zero.alias("mark")), ROWS * WIDTH)
 
 
-def _peeled(cells: DataFrame, keys: list[str], parts: int) -> DataFrame:
-    """Take out the digests that are alone in a cell, row by row of the sketch, again and again.
+def fingerprint(digests: Column) -> Column:
+    """A document's sketch as hexadecimal text, each cell with its number and count first; empty without paragraphs."""
+    cells = _with(_placed(_signed(digests, 1), F.lit(0)), lambda placed: _added(_empty_cells(), placed, 1))
+    shown = lambda c, i: F.concat(F.lpad(F.hex(i), 2, "0"), F.lpad(F.hex(c["n"]), 8, "0"), F.lpad(F.hex(c["digest"]), 16, "0"))
+    return F.array_join(F.transform(cells, lambda c, i: F.when(c["n"] > 0, shown(c, i)).otherwise("")), "")
 
-    A digest has one cell in a row, so no pass takes it twice. What was taken stays as a row of its own
-    without ``cell``; any other row left over means that the sketch was too small.
+
+def _peeled(items: Column, salt: Column) -> Column:
+    """``found, left`` of one sketch of signed digests, in which what both sides hold has cancelled out.
+
+    A digest alone in a cell is known: it is taken out of its other cells, where it may leave another one alone.
+    If that ends before the cells are empty the sketch was too small, nothing counts as found, and the items are ``left``.
     """
-    state = cells.withColumn("taken", F.lit(0).cast("long"))
-    for turn in range(PASSES):
-        row = turn % ROWS
-        alone = (
-            F.col("cell").between(row * WIDTH, (row + 1) * WIDTH - 1)
-            & (F.abs("n") == 1)
-            & (F.xxhash64("digest") == F.col("mark"))
+    none = F.array().cast("array<struct<digest:long,n:long>>")
+
+    def turn(state: Column, _: Column) -> Column:
+        alone = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["digest"]) == c["mark"]))
+        known = F.array_distinct(F.transform(alone, lambda c: F.struct(c["digest"].alias("digest"), c["n"].alias("n"))))
+        return _with(
+            known,
+            lambda known: F.when(F.size(known) == 0, state).otherwise(
+                F.struct(
+                    _with(_placed(known, salt), lambda placed: _added(state["cells"], placed, -1)).alias("cells"),
+                    F.concat(state["found"], known).alias("found"),
+                )
+            ),
         )
-        entry = lambda cell, n, taken: F.struct(
-            cell.alias("cell"), n.alias("n"), F.col("digest"), F.col("mark"), taken.alias("taken")
-        )
-        own, none = entry(F.col("cell"), F.col("n"), F.col("taken")), F.lit(0).cast("long")
-        out = F.array(own, *[entry(c, -F.col("n"), none) for c in _places(F.col("digest"), parts)], entry(F.lit(-1).cast("long"), F.col("n"), F.col("digest")))
-        state = _summed(
-            state.select(*keys, F.explode(F.when(alone, out).otherwise(F.array(own))).alias("e")).select(*keys, "e.*"),
-            [*keys, "cell", "taken"],
+
+    start = F.struct(_with(_placed(items, salt), lambda placed: _added(_empty_cells(), placed, 1)).alias("cells"), none.alias("found"))
+    end = F.aggregate(F.sequence(F.lit(1), F.lit(PASSES)), start, turn)
+
+    def outcome(end: Column) -> Column:
+        whole = ~F.exists(end["cells"], lambda c: (c["n"] != 0) | (c["digest"] != 0))
+        return F.struct(F.when(whole, end["found"]).otherwise(none).alias("found"), F.when(whole, none).otherwise(items).alias("left"))
+
+    return _with(end, outcome)
+
+
+def _dealt(items: Column, salt: Column, parts: Column) -> Column:
+    """The items in groups by hash. Sorted by group and then cut, so that long lists take no longer per item."""
+    grouped = F.sort_array(F.transform(items, lambda i: F.struct(F.pmod(F.xxhash64(salt, i["digest"]), parts).alias("part"), i.alias("item"))))
+
+    def cut(sorted_items: Column) -> Column:
+        part = lambda i: F.get(sorted_items, i)["part"]
+        starts = F.filter(F.sequence(F.lit(0), F.size(sorted_items) - 1), lambda i: (i == 0) | (part(i) != part(i - 1)))
+        one = lambda starts: F.transform(
+            starts, lambda at, k: F.slice(sorted_items, at + 1, F.coalesce(F.get(starts, k + 1), F.size(sorted_items)) - at)
         )
-    return state
+        return F.transform(_with(starts, one), lambda group: F.transform(group, lambda g: g["item"]))
 
+    return _with(grouped, cut)
 
-def differences(pairs: DataFrame, keys: list[str], left: str, right: str) -> DataFrame:
-    """The paragraphs in which two versions differ: ``removed`` and ``added`` digests for each key.
 
-    ``left`` and ``right`` name arrays of digests. Their sketches are subtracted and peeled. Pairs that don't
-    peel empty get a larger sketch: their digests are dealt by hash to more parts, each with cells
-    of its own, until all of them peel. Only the failing pairs go on. Pairs that differ in nothing
-    are left out, a null array counts as empty, and keys must be unique and not null.
+def difference(left: Column, right: Column) -> Column:
+    """The digests that only one of two versions has, each with ``n``: 1 for the left one's, -1 for the right one's.
+
+    The versions' sketches are subtracted and peeled. Where that fails, the digests are dealt by hash to several
+    sketches, about ``SHARE`` to each, and then only those of the sketches that failed to new ones, fewer to each time by time. All happens
+    within the row. Null arrays count as empty.
     """
-    sided = lambda name, n: F.transform(F.coalesce(name, F.array().cast("array<long>")), lambda d: F.struct(d.alias("digest"), F.lit(n).cast("long").alias("n")))
-    todo = stage_parquet(pairs.select(*keys, F.concat(sided(left, 1), sided(right, -1)).alias("sides")), "signed-digests")
-    parts, done = 1, []
-    while True:
-        each = todo.repartition(*keys).select(*keys, F.explode("sides").alias("e")).select(*keys, "e.*")
-        each = each.withColumn("part", F.pmod(F.xxhash64(F.lit(parts), "digest"), F.lit(parts)))
-        peeled = _peeled(_sketched(each, [*keys, "part"], parts), [*keys, "part"], parts)
-        signed = lambda sign: F.collect_list(F.when((F.col("cell") < 0) & (F.col("n") == sign), F.col("taken")))
-        whole = stage_parquet(
-            peeled.groupBy(*keys).agg(signed(1).alias("removed"), signed(-1).alias("added"), F.max("cell").alias("left_over")), "peeled-sketches"
+    items = F.concat(_signed(left, 1), _signed(right, -1))
+
+    def attempt(state: Column, salt: Column) -> Column:
+        parts = F.when(salt == 0, 1).otherwise(F.floor(F.size(state["left"]) * salt / SHARE) + 1)
+        tried = F.transform(_dealt(state["left"], salt, parts), lambda group: _peeled(group, salt))
+        return F.when(F.size(state["left"]) == 0, state).otherwise(
+            _with(
+                tried,
+                lambda tried: F.struct(
+                    F.concat(state["found"], F.flatten(F.transform(tried, lambda t: t["found"]))).alias("found"),
+                    F.flatten(F.transform(tried, lambda t: t["left"])).alias("left"),
+                ),
+            )
         )
-        done.append(whole.filter("left_over < 0").drop("left_over"))
-        failed = whole.filter("left_over >= 0").select(*keys)
-        if failed.isEmpty():
-            break
-        todo = todo.join(failed, keys, "left_semi")
-        parts *= GROWTH
-    result = done[0]
-    for more in done[1:]:
-        result = result.union(more)
-    return result
-
-
-def likeness(n_left: Column, n_right: Column, n_differing: Column) -> Column:
-    """Shared paragraphs over all paragraphs of two documents; 1 where both have none."""
-    return F.coalesce((n_left + n_right - n_differing) / F.nullif(n_left + n_right + n_differing, F.lit(0)), F.lit(1.0)).cast("double")
+
+    start = F.struct(F.array().cast("array<struct<digest:long,n:long>>").alias("found"), items.alias("left"))
+    end = F.aggregate(F.sequence(F.lit(0), F.lit(ATTEMPTS)), start, attempt)
+    failed = F.raise_error(F.lit("a sketch with a cell for every digest did not peel")).cast("array<struct<digest:long,n:long>>")
+    return _with(end, lambda end: F.when(F.size(end["left"]) == 0, end["found"]).otherwise(failed))
+
+
+def likeness(left: Column, right: Column) -> Column:
+    """Shared paragraphs over all paragraphs of two documents, from their digests; 1 where both have none."""
+    n = F.size(left) + F.size(right)
+    return _with(F.size(difference(left, right)), lambda apart: F.coalesce((n - apart) / F.nullif(n + apart, F.lit(0)), F.lit(1.0)).cast("double"))

@@ -197,9 +197,18 @@ def test_fingerprints_give_back_the_differing_paragraphs(spark):
     texts = [(1, base, base), (2, base, [*base[:50], "New.", *base[51:]]), (3, base[:100], base[100:]), (4, [], base[:3]), (5, [], [])]
     rows = spark.createDataFrame([(i, "\n".join(a), "\n".join(b)) for i, a, b in texts], "doc_id int, a string, b string")
     digested = rows.select("doc_id", *[fingerprints.paragraph_digests(F.col(c)).alias(c) for c in "ab"])
-    found = {r.doc_id: (set(r.removed), set(r.added)) for r in fingerprints.differences(digested, ["doc_id"], "a", "b").collect()}
-    expected = {r.doc_id: (set(r.a) - set(r.b), set(r.b) - set(r.a)) for r in digested.collect()}
-    assert found == {i: both for i, both in expected.items() if both != (set(), set())}
+    apart = digested.select("*", fingerprints.difference(F.col("a"), F.col("b")).alias("apart"), fingerprints.likeness(F.col("a"), F.col("b")).alias("like"))
+    for r in apart.collect():
+        a, b = set(r.a), set(r.b)
+        assert sorted((d.digest, d.n) for d in r.apart) == sorted([(d, 1) for d in a - b] + [(d, -1) for d in b - a])
+        assert r.like == (len(a & b) / len(a | b) if a | b else 1.0)
+
+
+def test_fingerprints_of_equal_texts_are_equal(spark):
+    texts = ["A b.\nC d.", "A b.\nC d.", "C d.\nA b!", None, "", "x " * 100_000]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(fingerprints.fingerprint(fingerprints.paragraph_digests(F.col("text"))).alias("f"))
+    first, second, third, *empty, long = (r.f for r in rows.collect())
+    assert first == second != third and empty == ["", ""] and 0 < len(long) <= 24 * 26
 
 
 def test_an_edit_in_a_long_paragraph_leaves_most_digests(spark):
