@@ -22,6 +22,7 @@ from gustline.operators.series import (
     entity_roster,
     gap_fill,
     hourly_grid,
+    resolve_date_bounds,
     tier_table,
 )
 from gustline.plans.job import JobResult, clean_and_score
@@ -98,9 +99,9 @@ def off_hour_readings_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_grid_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Every expected slot of the default run."""
-    run = default_run(spark, folder)
-    return hourly_grid(run.roster, run.start_date, run.end_date)
+    """Every expected slot of the default run; turbines and dates come from the valid lines, copies included."""
+    valid = valid_readings_query(spark, folder)
+    return hourly_grid(entity_roster(valid), *resolve_date_bounds(valid))
 
 
 def gap_fill_query(spark: SparkSession, folder: str) -> DataFrame:
