@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by hashes of their runs of words."""
+"""Passages that repeat across documents, found by sparse suffixes of their texts."""
 
 from __future__ import annotations
 
@@ -6,77 +6,107 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.llm.text import WordHashes, byte_texts, gram_hashes
+from gustline.llm.text import WordHashes, byte_texts, gram_hashes, mixed
 from gustline.tables import load, stage_parquet
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Words of an anchor, by which longer runs are first compared.
+#: Words at the start of a suffix, by which suffixes are first compared.
 GRAM = 16
+_BASE = 0x9E3779B97F4A7C15
+_SUFFIX = pa.struct([("gram", pa.int64()), ("stretch", pa.int64()), ("start", pa.int32()), ("runs", pa.int32())])
 
 
-def anchors(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each run of ``least`` words, the place and hash of the ``GRAM`` words in it that have the smallest hash.
+class Stretches:
+    """Hashes of any stretches of a text's words, each from two running sums."""
 
-    Two texts that share such a run select the same words inside.
+    def __init__(self, words: np.ndarray):
+        powers = np.full(len(words) + 1, _BASE, np.uint64)
+        inverses = np.full(len(words) + 1, pow(_BASE, -1, 1 << 64), np.uint64)
+        powers[0] = inverses[0] = 1
+        with np.errstate(over="ignore"):
+            self.inverses = np.multiply.accumulate(inverses)
+            self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * np.multiply.accumulate(powers)[:-1])])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return mixed((self.sums[ends] - self.sums[starts]) * self.inverses[starts]).view(np.int64)
+
+
+def retained_suffixes(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The suffixes kept of a text: hashes of their first ``GRAM`` words, and the runs of ``least`` words that each stands for.
+
+    Every run of ``least`` words is looked for from the place inside it whose next ``GRAM`` words have
+    the smallest hash. Two texts that share the run therefore keep a suffix at the same place of it. The runs of one
+    suffix start at consecutive words, so the first start and their number tell them.
     """
     grams = gram_hashes(words, GRAM)
     window = least - GRAM + 1
     if len(grams) < window:
-        return np.empty(0, np.int64), grams[:0]
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     places = np.lib.stride_tricks.sliding_window_view(grams, window).argmin(axis=1) + np.arange(len(grams) - window + 1)
-    return places, grams[places]
+    starts = np.flatnonzero(np.diff(places, prepend=-1))
+    return grams[places[starts]].view(np.int64), starts, np.diff(starts, append=len(places))
 
 
-def _hashes(text: bytes, known: WordHashes) -> np.ndarray:
-    return known.of(text.lower().split())
+def _suffix_rows(documents: DataFrame, least: int) -> DataFrame:
+    """``doc_id, key, n_words, suffixes`` of each text of ``least`` words or more; ``key`` stands for all its words.
 
+    ``stretch`` is a hash of the words from a suffix's first run to the end of its last one.
+    """
 
-def _anchor_rows(documents: DataFrame, least: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            found = [np.unique(anchors(_hashes(text, known), least)[1]).view(np.int64) for text in byte_texts(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "grams"])
+            for doc, text in zip(batch.column(0), byte_texts(batch.column(1))):
+                split = text.lower().split()
+                if len(split) < least:
+                    continue
+                words = known.of(split)
+                grams, starts, runs = retained_suffixes(words, least)
+                stretches = Stretches(words).hashes(starts, starts + runs + (least - 1))
+                parts = [pa.array(grams), pa.array(stretches), pa.array(starts.astype(np.int32)), pa.array(runs.astype(np.int32))]
+                rows = pa.StructArray.from_arrays(parts, fields=list(_SUFFIX))
+                columns = [
+                    pa.array([doc.as_py()], pa.int64()),
+                    pa.array([xxhash.xxh3_128_digest(b" ".join(split))], pa.binary()),
+                    pa.array([len(split)], pa.int32()),
+                    pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n_words", "suffixes"])
 
-    return documents.mapInArrow(find, "doc_id long, grams array<long>")
+    suffix = "array<struct<gram: long, stretch: long, start: int, runs: int>>"
+    return documents.mapInArrow(find, f"doc_id long, key binary, n_words int, suffixes {suffix}")
 
 
-def _runs(documents: DataFrame, least: int) -> DataFrame:
-    """``doc_id, start, gram, run`` for each run of ``least`` words whose anchor is among the document's ``shared`` ones.
+def _run_rows(documents: DataFrame, least: int) -> DataFrame:
+    """``doc_id, start, gram, run, low, high`` for each run of ``least`` words of the suffixes listed in ``wanted``.
 
-    ``gram`` and ``run`` are hashes of the anchor and of the whole run; together they stand for its words.
+    ``gram`` and ``run`` are hashes that together stand for the run's words.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            for doc, text, shared in zip(batch.column(0), byte_texts(batch.column(1)), batch.column(2)):
-                words = _hashes(text, known)
-                grams = anchors(words, least)[1].view(np.int64)
-                starts = np.flatnonzero(np.isin(grams, shared.values.to_numpy()))
-                columns = [
-                    pa.array(np.full(len(starts), doc.as_py(), np.int64)),
-                    pa.array(starts.astype(np.int32)),
-                    pa.array(grams[starts]),
-                    pa.array(gram_hashes(words, least)[starts].view(np.int64)),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "gram", "run"])
-
-    return documents.mapInArrow(cut, "doc_id long, start int, gram long, run long")
+            for doc, text, wanted in zip(batch.column(0), byte_texts(batch.column(1)), batch.column(2)):
+                words = known.of(text.lower().split())
+                gram, stretch, start, runs, low, high = (part.to_numpy() for part in wanted.values.flatten())
+                hashed, ends = Stretches(words), start + runs + (least - 1)
+                # Where two texts share an id, each is asked for the other's suffixes too.
+                own = np.flatnonzero(ends <= len(words))
+                own = own[hashed.hashes(start[own], ends[own]) == stretch[own]]
+                of = np.repeat(own, runs[own])
+                starts = start[of] + np.arange(len(of)) - np.repeat(np.cumsum(runs[own]) - runs[own], runs[own])
+                columns = [np.full(len(of), doc.as_py(), np.int64), starts.astype(np.int32), gram[of], hashed.hashes(starts, starts + least), low[of], high[of]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "gram", "run", "low", "high"])
 
+    return documents.mapInArrow(cut, "doc_id long, start int, gram long, run long, low long, high long")
 
-def _matches(runs: DataFrame, least: int) -> DataFrame:
-    """``doc_id, start, end, other_id`` of each run that another document has too.
 
-    The shared runs are written before the join, so that Spark can split the places of a run found in very many documents.
-    """
-    known = runs.groupBy("gram", "run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    known = stage_parquet(known, "repeated-runs")
-    other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    return runs.join(known, ["gram", "run"]).select("doc_id", "start", (F.col("start") + least).alias("end"), other.alias("other_id"))
+def _other() -> Column:
+    return F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other_id")
 
 
 def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
@@ -86,38 +116,49 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     end being exclusive. A stretch is made of repeats of ``least`` words or more that touch or
     overlap; ``other_id`` is one document that shares part of it.
 
-    Each run of ``least`` words is known by the 16 words in it that have the smallest hash. Runs whose
-    16 words no other document selects are left out early. The others are grouped by a hash of all their
-    words, so every repeat is found, however often its words occur. Equal texts are
-    represented by their smallest ``doc_id`` and repeat as a whole.
+    Of each text, only the suffixes at places chosen by content are kept, about one in 18. Suffixes that start with
+    the same words are compared to both sides. Where all runs of ``least`` words around them agree with another
+    document, as inside long repeats, that settles them at once. Only the others, at the
+    ends of repeats, are compared run by run. So every repeat is found, however often its words occur.
 
     A text that is null or shorter than ``least`` words repeats nothing, nor does a row without ``doc_id``.
-    A passage repeated inside one document alone isn't reported. Other columns are ignored.
+    A passage repeated inside one document alone isn't reported. The stretches of several texts under
+    one ``doc_id`` are reported together. Other columns are ignored.
     """
     texts = documents.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    n_words = F.size(F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " "))
-    keys = stage_parquet(texts.select("doc_id", F.md5(F.translate("text", UPPER, LOWER)).alias("key")), "text-keys")
-    equal = stage_parquet(
-        keys.groupBy("key").agg(F.min("doc_id").alias("rep"), F.max("doc_id").alias("last")).filter("rep < last"), "equal-texts"
+    found = stage_parquet(_suffix_rows(texts, least), "suffixes-of-texts")
+    equal = stage_parquet(found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")), "distinct-texts")
+    copies = (
+        found.select("doc_id", "key", "n_words")
+        .join(equal.filter("low < high"), "key")
+        .filter("doc_id > low")
+        .select("doc_id", F.lit(0).alias("start"), F.col("n_words").alias("end"), F.col("low").alias("other_id"))
     )
-    copies = stage_parquet(keys.join(equal, "key").select("doc_id", "rep", "last"), "text-copies")
-    single = texts.join(copies.filter("doc_id <> rep"), "doc_id", "left_anti")
-
-    found = stage_parquet(_anchor_rows(single, least), "anchors")
-    each = found.select("doc_id", F.explode("grams").alias("gram"))
-    often = each.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    shared = each.join(often, "gram", "left_semi").groupBy("doc_id").agg(F.collect_set("gram").alias("shared"))
-    runs = stage_parquet(_runs(single.join(shared, "doc_id"), least), "shared-runs")
-    spans = _matches(runs, least).union(
-        texts.join(copies.filter("doc_id = rep"), "doc_id")
-        .select("doc_id", F.lit(0), n_words.alias("end"), F.col("last").alias("other_id"))
-        .filter(F.col("end") >= least)
+
+    # Of equal texts the one with the smallest id stands for all; ``last`` is the largest id.
+    single = found.join(equal.select("key", F.col("low").alias("doc_id"), F.col("high").alias("last")), ["doc_id", "key"])
+    suffixes = stage_parquet(single.select("doc_id", "last", F.inline("suffixes")), "suffixes")
+    alike = suffixes.groupBy("gram", "stretch").agg(
+        F.min("doc_id").alias("low"), F.max("last").alias("high"), F.min(F.struct("doc_id", "start")).alias("first")
+    )
+    alike = stage_parquet(alike, "equal-stretches")
+    grams = alike.groupBy("gram").agg(
+        F.min("low").alias("least_id"), F.max("high").alias("most_id"), F.max(F.col("low") == F.col("high")).alias("unsettled")
     )
-    merged = stage_parquet(_merged(spans), "repeated-passages")
-    of_copies = copies.filter("doc_id <> rep").join(
-        merged.select(F.col("doc_id").alias("rep"), "start", "end"), "rep"
-    ).select("doc_id", "start", "end", F.col("rep").alias("other_id"))
-    return merged.union(of_copies).select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"), "other_id")
+    shared = alike.join(grams.filter("least_id < most_id").select("gram", "unsettled"), "gram")
+    compared = stage_parquet(suffixes.join(shared, ["gram", "stretch"]), "compared-suffixes")
+    settled = compared.filter("low < high").select("doc_id", "start", (F.col("start") + F.col("runs") + (least - 1)).alias("end"), _other())
+
+    # One suffix of each settled stretch is enough for the unsettled ones to be compared with.
+    wanted = compared.filter("unsettled AND (low = high OR (first.doc_id = doc_id AND first.start = start))")
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "stretch", "start", "runs", "low", "high")).alias("wanted"))
+    runs = stage_parquet(_run_rows(texts.join(wanted, "doc_id"), least), "runs")
+    known = runs.groupBy("gram", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high")
+    known = stage_parquet(known, "repeated-runs")
+    ends = runs.filter("low = high").drop("low", "high").join(known, ["gram", "run"])
+    ends = ends.select("doc_id", "start", (F.col("start") + least).alias("end"), _other())
+    merged = _merged(settled.union(ends).union(copies))
+    return merged.select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"), "other_id")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
