@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -141,6 +142,18 @@ def test_mixing_reaches_the_weights_and_repeats_itself(spark, odd):
     assert mixing.mix_sources(odd).columns == odd.columns and mixing.mix_sources(odd.limit(0)).isEmpty()
 
 
+def test_mixing_counts_are_inverse_poisson(spark):
+    """One document alone in its source among many, compared with sums of plain Poisson probabilities."""
+    texts = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 7, "rare").when(F.col("id") < 60, "few").otherwise("big").alias("source"), F.lit("t").alias("text"))
+    counts = {r.doc_id: r["count"] for r in mixing.mix_sources(texts, seed=5).groupBy("doc_id").count().collect()}
+    sizes = {"rare": 1, "few": 59, "big": 29_940}
+    for row in texts.filter("doc_id < 200").withColumn("point", F.shiftrightunsigned(F.xxhash64(F.lit(5), "doc_id", "text"), 11) / float(1 << 53)).collect():
+        mean, k, reached = 10_000 / sizes[row.source], 0, 0.0
+        while (reached := reached + math.exp(k * math.log(mean) - mean - math.lgamma(k + 1))) <= row.point:
+            k += 1
+        assert counts.get(row.doc_id, 0) == k
+
+
 def test_url_decisions_reach_aliases(spark):
     rows = [
         (1, "http://A.org/x", '<link rel="canonical" href="https://b.net/es/1">'),
