@@ -35,6 +35,16 @@ class Stretches:
             return mixed((self.sums[ends] - self.sums[starts]) * self.inverses[starts]).view(np.int64)
 
 
+def smallest_places(values: np.ndarray, window: int) -> np.ndarray:
+    """The place of the smallest value, the first of equal ones, in each window; windows double until they are wide enough."""
+    places, width = np.arange(len(values)), 1
+    while width < window:
+        step = min(width, window - width)
+        left, right = places[:-step], places[step:]
+        places, width = np.where(values[left] <= values[right], left, right), width + step
+    return places
+
+
 def retained_suffixes(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The suffixes kept of a text: hashes of their first ``GRAM`` words, and the runs of ``least`` words that each stands for.
 
@@ -46,7 +56,7 @@ def retained_suffixes(words: np.ndarray, least: int) -> tuple[np.ndarray, np.nda
     window = least - GRAM + 1
     if len(grams) < window:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    places = np.lib.stride_tricks.sliding_window_view(grams, window).argmin(axis=1) + np.arange(len(grams) - window + 1)
+    places = smallest_places(grams, window)
     starts = np.flatnonzero(np.diff(places, prepend=-1))
     return grams[places[starts]].view(np.int64), starts, np.diff(starts, append=len(places))
 
@@ -60,21 +70,21 @@ def _suffix_rows(documents: DataFrame, least: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            for doc, text in zip(batch.column(0), byte_texts(batch.column(1))):
+            docs, keys, lengths, parts = [], [], [], []
+            for doc, text in zip(batch.column(0).to_pylist(), byte_texts(batch.column(1))):
                 split = text.lower().split()
-                if len(split) < least:
-                    continue
-                words = known.of(split)
-                grams, starts, runs = retained_suffixes(words, least)
-                stretches = Stretches(words).hashes(starts, starts + runs + (least - 1))
-                parts = [pa.array(grams), pa.array(stretches), pa.array(starts.astype(np.int32)), pa.array(runs.astype(np.int32))]
-                rows = pa.StructArray.from_arrays(parts, fields=list(_SUFFIX))
-                columns = [
-                    pa.array([doc.as_py()], pa.int64()),
-                    pa.array([xxhash.xxh3_128_digest(b" ".join(split))], pa.binary()),
-                    pa.array([len(split)], pa.int32()),
-                    pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
-                ]
+                if len(split) >= least:
+                    words = known.of(split)
+                    grams, starts, runs = retained_suffixes(words, least)
+                    parts.append((grams, Stretches(words).hashes(starts, starts + runs + (least - 1)), starts, runs))
+                    docs.append(doc)
+                    keys.append(xxhash.xxh3_128_digest(b" ".join(split)))
+                    lengths.append(len(split))
+            if docs:
+                columns = [pa.array(np.concatenate(part), field.type, safe=False) for part, field in zip(zip(*parts), _SUFFIX)]
+                ends = np.cumsum([0, *(len(part[0]) for part in parts)])
+                suffixes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, fields=list(_SUFFIX)))
+                columns = [pa.array(docs, pa.int64()), pa.array(keys, pa.binary()), pa.array(lengths, pa.int32()), suffixes]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n_words", "suffixes"])
 
     suffix = "array<struct<gram: long, stretch: long, start: int, runs: int>>"
@@ -138,15 +148,14 @@ def repeated_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     # Of equal texts the one with the smallest id stands for all; ``last`` is the largest id.
     single = found.join(equal.select("key", F.col("low").alias("doc_id"), F.col("high").alias("last")), ["doc_id", "key"])
     suffixes = stage_parquet(single.select("doc_id", "last", F.inline("suffixes")), "suffixes")
-    alike = suffixes.groupBy("gram", "stretch").agg(
+    grams = suffixes.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("last").alias("high")).filter("low < high")
+    shared = stage_parquet(suffixes.join(grams, "gram", "left_semi"), "shared-suffixes")
+    alike = shared.groupBy("gram", "stretch").agg(
         F.min("doc_id").alias("low"), F.max("last").alias("high"), F.min(F.struct("doc_id", "start")).alias("first")
     )
     alike = stage_parquet(alike, "equal-stretches")
-    grams = alike.groupBy("gram").agg(
-        F.min("low").alias("least_id"), F.max("high").alias("most_id"), F.max(F.col("low") == F.col("high")).alias("unsettled")
-    )
-    shared = alike.join(grams.filter("least_id < most_id").select("gram", "unsettled"), "gram")
-    compared = stage_parquet(suffixes.join(shared, ["gram", "stretch"]), "compared-suffixes")
+    unsettled = alike.groupBy("gram").agg(F.max(F.col("low") == F.col("high")).alias("unsettled"))
+    compared = stage_parquet(shared.join(alike.join(unsettled, "gram"), ["gram", "stretch"]), "compared-suffixes")
     settled = compared.filter("low < high").select("doc_id", "start", (F.col("start") + F.col("runs") + (least - 1)).alias("end"), _other())
 
     # One suffix of each settled stretch is enough for the unsettled ones to be compared with.
