@@ -205,6 +205,28 @@ def test_wrappers_keep_the_article(spark):
     assert (found[20], found[21]) == ("", "cut o")
 
 
+def test_all_articles_of_a_page_are_kept():
+    page = "<body><nav>menu</nav>{}<article><p>two</p></article><footer>end</footer></body>"
+    first = '<article><p>one</p><div class="related-work">earlier work</div><div class="related-links">links</div></article>'
+    assert pages.main_text(page.format(first), "", set()) == "one\nearlier work\ntwo"
+    assert pages.main_text(page.format(first), "/article", set()) == "one\nearlier work\ntwo"
+
+
+def test_content_comes_from_the_slot_that_varies():
+    """Made-up pages whose elements have no telling names: only their alignment shows what is article."""
+    page = '<body><div class="a">Always here</div><div class="b"><p>{}</p><p>{}</p></div><div class="c">Always there</div></body>'
+    sources = [page.format(" ".join(words(i, 30)), " ".join(words(90 + i, 30))) for i in range(6)]
+    slot, fixed = pages.induce_wrapper(sources)
+    assert slot == "/div.b"
+    assert pages.main_text(sources[3], slot, set(fixed)) == " ".join(words(3, 30)) + "\n" + " ".join(words(93, 30))
+
+
+def test_deeply_nested_pages_are_read():
+    source = "<article>" + "<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after</p></article><footer>end</footer>"
+    assert pages.main_text(source, "", set()) == "deep\nafter"
+    assert pages.induce_wrapper([source.replace("deep", f"deep {i}") for i in range(5)])[0]
+
+
 def test_fingerprints_give_back_the_differing_paragraphs(spark):
     base = [f"Line {i}." for i in range(200)]
     texts = [(1, base, base), (2, base, [*base[:50], "New.", *base[51:]]), (3, base[:100], base[100:]), (4, [], base[:3]), (5, [], [])]
