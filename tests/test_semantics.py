@@ -128,3 +128,20 @@ def test_csv_lines_bind_by_position(spark, tmp_path):
     assert rows[1]["power_output"] == "1"
     assert rows[2]["wind_speed"] == " 5 " and rows[2]["wind_direction"] == "1,5"
     assert all(r["source_file"].endswith("export.csv") for r in rows)
+
+
+def test_readings_are_shuffled_once_until_their_days_are_stored(spark, monkeypatch):
+    stored = {}
+
+    def keep(frame, purpose):
+        stored[purpose] = frame
+        return frame
+
+    monkeypatch.setattr("gustline.plans.job.stage_parquet", keep)
+    line = ("2025-03-01 {}", "1", "7.0", "10.0", "1.0", "a.csv")
+    raw = spark.createDataFrame([(line[0].format(at), *line[1:]) for at in ("00:00:00", "00:00:00", "01:30:00")], "timestamp string, turbine_id string, wind_speed string, wind_direction string, power_output string, source_file string")
+    run = clean_and_score(raw)
+    plan = stored["sanitized-readings"]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    assert sorted(r.timestamp.minute for r in run.sanitized.collect()) == [0, 30]
+    assert run.cleaned.filter("NOT is_gap_filled").count() == 1
