@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -151,43 +152,66 @@ def blocks(node: Node, inside: bool, path: str = "") -> Iterator[tuple[str, str]
 def simple_tree_matching(left: Node, right: Node, pairs: list[tuple[Node | str, Node | str]]) -> int:
     """Align two trees in order, top down; adds the aligned nodes and texts to ``pairs`` and returns their number.
 
-    Elements match by tag and names, texts match any text. Very long lists of children are aligned
-    in order, label by label, which gives the same result where siblings are alike.
+    Elements match by tag and names, texts match any text. How well two elements match depends only on
+    their shapes, so each pair of shapes is aligned once, however many siblings are alike.
     """
-    a, b = left.children, right.children
-    kind = lambda child: "" if isinstance(child, str) else child.label
-    kinds_a, kinds_b = [kind(x) for x in a], [kind(x) for x in b]
-    if len(a) * len(b) > 10_000:
-        waiting: dict[str, list[int]] = {}
-        for j in range(len(b) - 1, -1, -1):
-            waiting.setdefault(kinds_b[j], []).append(j)
-        chosen = [(i, waiting[k].pop()) for i, k in enumerate(kinds_a) if waiting.get(k)]
-        found = {pair: _matched(a[pair[0]], b[pair[1]]) for pair in chosen}
-    else:
-        found = {(i, j): _matched(x, y) for i, x in enumerate(a) for j, y in enumerate(b) if kinds_a[i] == kinds_b[j]}
-        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-        for i in range(len(a)):
-            for j in range(len(b)):
-                here = found.get((i, j))
-                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + here[0] if here else 0)
-        i, j, chosen = len(a), len(b), []
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                chosen.append((i, j))
-    for i, j in chosen:
-        pairs.append((a[i], b[j]))
-        pairs.extend(found[i, j][1])
-    return sum(found[pair][0] for pair in chosen)
-
-
-def _matched(x: Node | str, y: Node | str) -> tuple[int, list]:
-    below: list[tuple[Node | str, Node | str]] = []
-    return (1 if isinstance(x, str) else 1 + simple_tree_matching(x, y, below)), below
+    shapes: dict[tuple, int] = {}
+    below: list[tuple[int, ...]] = [()]  # the shapes of a shape's children; 0 is a text
+    labels = [""]
+    shape_of: dict[int, int] = {}
+    known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
+
+    def shape(child: Node | str) -> int:
+        if isinstance(child, str):
+            return 0
+        inside = tuple([shape(c) for c in child.children])
+        number = shapes.setdefault((child.label, inside), len(below))
+        if number == len(below):
+            below.append(inside)
+            labels.append(child.label)
+        shape_of[id(child)] = number
+        return number
+
+    def aligned(x: int, y: int) -> tuple[int, list[tuple[int, int]]]:
+        if (x, y) not in known:
+            known[x, y] = _in_order(below[x], below[y], lambda a, b: 1 + aligned(a, b)[0] if labels[a] == labels[b] else 0)
+        return known[x, y]
+
+    def collect(x: Node, y: Node) -> None:
+        for i, j in aligned(shape_of[id(x)], shape_of[id(y)])[1]:
+            pairs.append((x.children[i], y.children[j]))
+            if isinstance(x.children[i], Node):
+                collect(x.children[i], y.children[j])
+
+    total = aligned(shape(left), shape(right))[0]
+    collect(left, right)
+    return total
+
+
+def _in_order(a: tuple[int, ...], b: tuple[int, ...], weight: Callable[[int, int], int]) -> tuple[int, list[tuple[int, int]]]:
+    """The heaviest matching of two lists that keeps their order: its weight and its pairs of positions, last first."""
+    if not a or not b:
+        return 0, []
+    kinds, places = np.unique(b, return_inverse=True)
+    weights = {x: np.array([weight(x, int(y)) for y in kinds])[places] for x in set(a)}
+    best, above, before = np.zeros(len(b) + 1, np.int64), [], []
+    for x in a:
+        row = np.zeros_like(best)
+        np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weights[x]), out=row[1:])
+        above.append(np.packbits(row[1:] == best[1:]))  # a bit for each place: the way back stays small for long lists
+        before.append(np.packbits(row[1:] == row[:-1]))
+        best = row
+    bit = lambda bits, j: bits[j >> 3] >> (7 - (j & 7)) & 1
+    i, j, chosen = len(a) - 1, len(b) - 1, []
+    while i >= 0 and j >= 0:
+        if bit(above[i], j):
+            i -= 1
+        elif bit(before[i], j):
+            j -= 1
+        else:
+            chosen.append((i, j))
+            i, j = i - 1, j - 1
+    return int(best[-1]), chosen
 
 
 def _texts(node: Node, path: str = "") -> Iterator[tuple[str, str]]:

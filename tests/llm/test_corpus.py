@@ -221,6 +221,14 @@ def test_content_comes_from_the_slot_that_varies():
     assert pages.main_text(sources[3], slot, set(fixed)) == " ".join(words(3, 30)) + "\n" + " ".join(words(93, 30))
 
 
+@pytest.mark.parametrize("n", [5, 150, 3000])
+def test_trees_are_aligned_in_order_at_any_length(n):
+    left, right = (pages.parse(source) for source in ("<p>a</p>" * n + "<h2>b</h2>", "<h2>b</h2>" + "<p>a</p>" * n))
+    pairs = []
+    assert pages.simple_tree_matching(left, right, pairs) == len(pairs) == 2 * n
+    assert {x.tag for x, _ in pairs if isinstance(x, pages.Node)} == {"p"}
+
+
 def test_deeply_nested_pages_are_read():
     source = "<article>" + "<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after</p></article><footer>end</footer>"
     assert pages.main_text(source, "", set()) == "deep\nafter"
