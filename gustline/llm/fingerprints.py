@@ -11,24 +11,30 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Each digest goes to one cell in each of three rows of a sketch.
+#: Each digest goes to one cell in each of three rows of a fingerprint.
 ROWS, WIDTH = 3, 8
-#: Passes over the cells before a sketch counts as too small.
-PASSES = 12
-#: Digests of both versions for each sketch at the first retry, and retries after which an error is raised.
-SHARE, ATTEMPTS = 16, 20
-PARAGRAPH_END = r"[\r\n]+|(?<=[.!?])[ \t]+"
+#: When two versions are compared: cells for each digest in a row, rows that nearly always do, and rows after which an error is raised.
+CELLS, FIRST_ROWS, MOST_ROWS = 4, 4, 60
+#: A place is a cell's number and, in its lower bits, an item's position.
+SPAN_BITS = 32
+SPAN = 1 << SPAN_BITS
+DIGESTS = "array<struct<digest:long,n:long>>"
+PARAGRAPH_END = r"(?=[\t\n\r ])(?:[\r\n]+|(?<=[.!?])[ \t]+)"  # looks at one character first, which is quicker
 #: Scripts written without spaces: South-East Asian ones, then Chinese, Japanese and their neighbours.
 UNSPACED = r"\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u2E80-\uD7FF\uF900-\uFAFF\uFF00-\uFFEF\x{20000}-\x{3FFFF}"
+SPACED = rf"[!-~[^\s{UNSPACED}]]"  # the first range is in the second one too, but quicker to tell
 #: A word with the white space around it. Characters count alone in unspaced scripts and in runs of over 32.
-WORD = rf"\s*+(?:[^\s{UNSPACED}]{{1,32}}+(?![^\s{UNSPACED}])|\S)|\s++"
+WORD = rf"\s*+(?:{SPACED}{{1,32}}+(?!{SPACED})|\S)|\s++"
 #: A paragraph is cut where the hash of the last four words is a multiple of ``CUT``, and after ``LONGEST`` words without such a place.
 CUT, LONGEST = 16, 32
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value worked out once even where ``use`` needs it for each item of an array."""
-    return F.transform(F.array(value), use)[0]
+    """``use(value)``, with the value worked out once even where ``use`` needs it for each item of an array.
+
+    The last step of an aggregate over nothing gets the value as it is; ``transform`` would copy what ``use`` returns.
+    """
+    return F.aggregate(F.array(), value, lambda value, _: value, use)
 
 
 def _stretches(paragraph: Column) -> Column:
@@ -61,114 +67,83 @@ def _signed(digests: Column, sign: int) -> Column:
     return F.transform(F.coalesce(digests, empty), lambda d: F.struct(d.alias("digest"), F.lit(sign).cast("long").alias("n")))
 
 
-def _placed(items: Column, salt: Column) -> Column:
-    """Each item with the hash of its digest and a bit for its cell in each of the ``ROWS`` rows. Another salt places it anew."""
-
-    def place(item: Column) -> Column:
-        spread = F.xxhash64(item["digest"], salt)
-        cell = lambda row: F.shiftright(spread, 16 * row).bitwiseAND(F.lit(WIDTH - 1)).cast("int") + row * WIDTH
-        bits = [F.call_function("shiftleft", F.lit(1), cell(row)) for row in range(ROWS)]
-        return F.struct(item["digest"].alias("digest"), item["n"].alias("n"), F.xxhash64(item["digest"]).alias("mark"), sum(bits[1:], bits[0]).alias("cells"))
-
-    return F.transform(items, place)
-
+def _item(items: Column, place: Column) -> Column:
+    return F.get(items, place.bitwiseAND(F.lit(SPAN - 1)).cast("int"))
 
-def _added(cells: Column, items: Column, times: int) -> Column:
-    """Cells after ``times`` each of the placed items: counts add up, digests and their hashes by exclusive or."""
-    entry = lambda n, digest, mark: F.struct(n.alias("n"), digest.alias("digest"), mark.alias("mark"))
-    return F.transform(
-        cells,
-        lambda cell, i: F.aggregate(
-            F.filter(items, lambda item: F.getbit(item["cells"], i) == 1),
-            cell,
-            lambda c, item: entry(c["n"] + item["n"] * times, c["digest"].bitwiseXOR(item["digest"]), c["mark"].bitwiseXOR(item["mark"])),
-        ),
-    )
 
+def _cells(items: Column, places: Column, shape: Callable[[Column, Column], Column]) -> Column:
+    """``shape(cell, its places)`` for each cell that holds items, by number. A place is the cell's number times ``SPAN`` plus an item's position.
 
-def _empty_cells() -> Column:
-    zero = F.lit(0).cast("long")
-    return F.array_repeat(F.struct(zero.alias("n"), zero.alias("digest"), zero.alias("mark")), ROWS * WIDTH)
-
-
-def fingerprint(digests: Column) -> Column:
-    """A document's sketch as hexadecimal text, each cell with its number and count first; empty without paragraphs."""
-    cells = _with(_placed(_signed(digests, 1), F.lit(0)), lambda placed: _added(_empty_cells(), placed, 1))
-    shown = lambda c, i: F.concat(F.lpad(F.hex(i), 2, "0"), F.lpad(F.hex(c["n"]), 8, "0"), F.lpad(F.hex(c["digest"]), 16, "0"))
-    return F.array_join(F.transform(cells, lambda c, i: F.when(c["n"] > 0, shown(c, i)).otherwise("")), "")
-
-
-def _peeled(items: Column, salt: Column) -> Column:
-    """``found, left`` of one sketch of signed digests, in which what both sides hold has cancelled out.
-
-    A digest alone in a cell is known: it is taken out of its other cells, where it may leave another one alone.
-    If that ends before the cells are empty the sketch was too small, nothing counts as found, and the items are ``left``.
+    Counts add up; digests and their hashes (``mark``) are joined by exclusive or. Sorted places lie cell by cell, so an item
+    costs the same in a sketch of any width. ``places`` must not be empty.
     """
-    none = F.array().cast("array<struct<digest:long,n:long>>")
-
-    def turn(state: Column, _: Column) -> Column:
-        alone = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["digest"]) == c["mark"]))
-        known = F.array_distinct(F.transform(alone, lambda c: F.struct(c["digest"].alias("digest"), c["n"].alias("n"))))
-        return _with(
-            known,
-            lambda known: F.when(F.size(known) == 0, state).otherwise(
-                F.struct(
-                    _with(_placed(known, salt), lambda placed: _added(state["cells"], placed, -1)).alias("cells"),
-                    F.concat(state["found"], known).alias("found"),
-                )
-            ),
+    number = lambda place: F.shiftright(place, SPAN_BITS)
+    zero = F.lit(0).cast("long")
+    empty = F.struct(zero.alias("n"), zero.alias("digest"), zero.alias("mark"))
+
+    def add(cell: Column, place: Column) -> Column:
+        digest = _item(items, place)["digest"]
+        return F.struct(
+            (cell["n"] + _item(items, place)["n"]).alias("n"),
+            cell["digest"].bitwiseXOR(digest).alias("digest"),
+            cell["mark"].bitwiseXOR(F.xxhash64(digest)).alias("mark"),
         )
 
-    start = F.struct(_with(_placed(items, salt), lambda placed: _added(_empty_cells(), placed, 1)).alias("cells"), none.alias("found"))
-    end = F.aggregate(F.sequence(F.lit(1), F.lit(PASSES)), start, turn)
+    def cut(places: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(places) - 1), lambda i: (i == 0) | (number(F.get(places, i)) != number(F.get(places, i - 1))))
+        held = lambda starts, at, k: F.slice(places, at + 1, F.coalesce(F.get(starts, k + 1), F.size(places)) - at)
+        summed = lambda held: F.aggregate(held, empty, add, lambda cell: shape(cell, held))
+        return _with(starts, lambda starts: F.transform(starts, lambda at, k: _with(held(starts, at, k), summed)))
 
-    def outcome(end: Column) -> Column:
-        whole = ~F.exists(end["cells"], lambda c: (c["n"] != 0) | (c["digest"] != 0))
-        return F.struct(F.when(whole, end["found"]).otherwise(none).alias("found"), F.when(whole, none).otherwise(items).alias("left"))
+    return _with(F.sort_array(places), cut)
 
-    return _with(end, outcome)
 
+def fingerprint(digests: Column) -> Column:
+    """A document's sketch as hexadecimal text, each cell with its number and count first; empty without paragraphs."""
 
-def _dealt(items: Column, salt: Column, parts: Column) -> Column:
-    """The items in groups by hash. Sorted by group and then cut, so that long lists take no longer per item."""
-    grouped = F.sort_array(F.transform(items, lambda i: F.struct(F.pmod(F.xxhash64(salt, i["digest"]), parts).alias("part"), i.alias("item"))))
+    def places(item: Column, i: Column) -> Column:
+        spread = F.xxhash64(item["digest"], F.lit(0))
+        cell = lambda row: F.shiftright(spread, 16 * row).bitwiseAND(F.lit(WIDTH - 1)) + row * WIDTH
+        return F.array(*(cell(row) * SPAN + i for row in range(ROWS)))
 
-    def cut(sorted_items: Column) -> Column:
-        part = lambda i: F.get(sorted_items, i)["part"]
-        starts = F.filter(F.sequence(F.lit(0), F.size(sorted_items) - 1), lambda i: (i == 0) | (part(i) != part(i - 1)))
-        one = lambda starts: F.transform(
-            starts, lambda at, k: F.slice(sorted_items, at + 1, F.coalesce(F.get(starts, k + 1), F.size(sorted_items)) - at)
-        )
-        return F.transform(_with(starts, one), lambda group: F.transform(group, lambda g: g["item"]))
+    def shown(cell: Column, held: Column) -> Column:
+        number = F.shiftright(held[0], SPAN_BITS)
+        return F.concat(F.lpad(F.hex(number), 2, "0"), F.lpad(F.hex(cell["n"]), 8, "0"), F.lpad(F.hex(cell["digest"]), 16, "0"))
 
-    return _with(grouped, cut)
+    text = lambda items: F.array_join(_cells(items, F.flatten(F.transform(items, places)), shown), "")
+    return _with(_signed(digests, 1), lambda items: F.when(F.size(items) == 0, "").otherwise(text(items)))
 
 
 def difference(left: Column, right: Column) -> Column:
     """The digests that only one of two versions has, each with ``n``: 1 for the left one's, -1 for the right one's.
 
-    The versions' sketches are subtracted and peeled. Where that fails, the digests are dealt by hash to several
-    sketches, about ``SHARE`` to each, and then only those of the sketches that failed to new ones, fewer to each time by time. All happens
-    within the row. Null arrays count as empty.
+    The versions' sketches are subtracted and peeled row by row, each row with ``CELLS`` cells for each digest that is
+    still in it. What both versions hold cancels out, and a digest alone in its cell is known. Both are taken out of
+    the rows that follow, where they may leave others alone. All happens within the row of the table. Null arrays count as empty.
     """
-    items = F.concat(_signed(left, 1), _signed(right, -1))
-
-    def attempt(state: Column, salt: Column) -> Column:
-        parts = F.when(salt == 0, 1).otherwise(F.floor(F.size(state["left"]) * salt / SHARE) + 1)
-        tried = F.transform(_dealt(state["left"], salt, parts), lambda group: _peeled(group, salt))
-        return F.when(F.size(state["left"]) == 0, state).otherwise(
-            _with(
-                tried,
-                lambda tried: F.struct(
-                    F.concat(state["found"], F.flatten(F.transform(tried, lambda t: t["found"]))).alias("found"),
-                    F.flatten(F.transform(tried, lambda t: t["left"])).alias("left"),
-                ),
-            )
+
+    def peel(state: Column, salt: Column) -> Column:
+        items = state["left"]
+        place = lambda item, i: F.pmod(F.xxhash64(item["digest"], salt), F.size(items) * CELLS) * SPAN + i
+        alone = lambda cell: (F.abs(cell["n"]) == 1) & (F.xxhash64(cell["digest"]) == cell["mark"])
+        cancelled = lambda cell: (cell["n"] == 0) & (cell["digest"] == 0) & (cell["mark"] == 0)
+        tried = lambda cell, held: F.struct(
+            cell["digest"].alias("digest"),
+            cell["n"].alias("n"),
+            F.when(~(alone(cell) | cancelled(cell)), F.transform(held, lambda place: _item(items, place))).alias("mixed"),
+        )
+        known = lambda cells: F.filter(cells, lambda c: c["mixed"].isNull() & (c["n"] != 0))
+        peeled = lambda cells: F.struct(
+            F.concat(state["found"], F.transform(known(cells), lambda c: F.struct(c["digest"].alias("digest"), c["n"].alias("n")))).alias("found"),
+            F.flatten(F.filter(F.transform(cells, lambda c: c["mixed"]), lambda m: m.isNotNull())).alias("left"),
         )
+        return F.when(F.size(items) == 0, state).otherwise(_with(_cells(items, F.transform(items, place), tried), peeled))
 
-    start = F.struct(F.array().cast("array<struct<digest:long,n:long>>").alias("found"), items.alias("left"))
-    end = F.aggregate(F.sequence(F.lit(0), F.lit(ATTEMPTS)), start, attempt)
-    failed = F.raise_error(F.lit("a sketch with a cell for every digest did not peel")).cast("array<struct<digest:long,n:long>>")
+    start = F.struct(F.array().cast(DIGESTS).alias("found"), F.concat(_signed(left, 1), _signed(right, -1)).alias("left"))
+    rows = lambda state, first, end: F.aggregate(F.sequence(F.lit(first), F.lit(end - 1)), state, peel)
+    more = lambda state: F.when(F.size(state["left"]) == 0, state).otherwise(rows(state, FIRST_ROWS, MOST_ROWS))
+    end = _with(rows(start, 0, FIRST_ROWS), more)  # each row copies the state, also when nothing is left
+    failed = F.raise_error(F.lit(f"digests are left after {MOST_ROWS} rows: does a version hold one twice?")).cast(DIGESTS)
     return _with(end, lambda end: F.when(F.size(end["left"]) == 0, end["found"]).otherwise(failed))
 
 
