@@ -13,7 +13,7 @@ from gustline.functions.columns import approx_lower_median, parse_int
 from gustline.operators.iterative import iterative_peer_baseline
 from gustline.operators.models import underperforming_hours
 from gustline.operators.scoring import score_against_fleet
-from gustline.plans.job import clean_and_score
+from gustline.plans.job import clean_and_score, up_to
 from gustline.plans.stages import run_report
 from gustline.sources.warehouse import PUBLISHED_TABLES, SCORED_TABLE, TableStore, publish_results
 
@@ -40,6 +40,25 @@ def test_a_missing_reading_takes_its_turbines_own_day(spark):
     assert (day.min_power_output_mw, day.avg_power_output_mw, day.power_output_stddev_mw) == (2.0, 2.0, 0.0)
 
 
+def test_only_days_that_lack_a_measure_look_at_other_days(spark):
+    lines = [line if line[0] < "2024-06-02" or line[1] != "2" else (*line[:4], None, "day.csv") for line in fleet(days=3, turbines=2, skip={(1, 2, 5), *((3, 1, h) for h in range(24))})]
+    run = clean_and_score(spark.createDataFrame(lines, RAW))
+    filled = run.cleaned.filter("power_output_was_imputed").groupBy("turbine_id", "measurement_date").agg(F.count("*"), F.min("power_output"), F.max("power_output"))
+    assert {(t, d.day): tuple(rest) for t, d, *rest in filled.collect()} == {(2, 1): (1, 2.0, 2.0), (2, 2): (24, 2.0, 2.0), (2, 3): (24, 2.0, 2.0), (1, 3): (24, 1.0, 1.0)}
+    assert run.cleaned.count() == 2 * 3 * 24
+    # A day that needs nothing from other days stays where it is stored: readings only meet others to find the missing days.
+    plan = run.cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and "LeftAnti" in plan
+
+
+def test_a_run_cut_short_equals_one_that_ends_there(spark):
+    raw = spark.createDataFrame(fleet(days=3, turbines=2, skip={(2, 1, 5), *((d, 2, h) for d in (1, 2) for h in range(24))}), RAW)
+    short, fresh = up_to(clean_and_score(raw), dt.date(2024, 6, 2)), clean_and_score(raw, RunConfig(end_date="2024-06-02"))
+    rows = [sorted(map(str, run.cleaned.collect())) for run in (short, fresh)]
+    assert rows[0] == rows[1] and len(rows[0]) == 2 * 2 * 24
+    assert (short.start_date, short.end_date) == (fresh.start_date, fresh.end_date)
+
+
 def test_the_report_counts_hours_days_anomalies_and_rejects(spark):
     lines = [*fleet(days=2), ("yesterday", "1", "5", "90", "1", "day.csv"), ("2024-06-01 00:00:00", "12\n", "5", "90", "1", "day.csv")]
     rows = {r.dataset: r.rows for r in run_report(clean_and_score(spark.createDataFrame(lines, RAW))).collect()}
