@@ -10,6 +10,7 @@ date gets a few files of the advisory size rather than one file per task and dat
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -143,6 +144,7 @@ def publish_results(store: TableStore, run: JobResult) -> DataFrame:
     """Write the four tables of a run and return their row counts read back."""
     store.initialise()
     store.replace(run.cleaned, CLEANED_TABLE)
+    run = replace(run, cleaned=store.table(CLEANED_TABLE))  # the days are summed up from the stored hours
     store.replace(run.scored, SCORED_TABLE)
     store.replace(anomalies_only(store.table(SCORED_TABLE)), ANOMALIES_TABLE)
     store.replace(run.rejected, REJECTED_TABLE, partitioned=False)
