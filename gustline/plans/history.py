@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ def store_history(store: TableStore, run: JobResult) -> None:
     buckets = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
     store.initialise()
     store.replace_bucketed(run.cleaned, CLEANED_TABLE, "turbine_id", buckets)
+    run = replace(run, cleaned=store.table(CLEANED_TABLE))  # already together by turbine, so summing up needs no shuffle
     store.replace_bucketed(run.scored, SCORED_TABLE, "turbine_id", buckets)
 
 
